@@ -8,6 +8,7 @@ A Parquet overwrite would silently replace a table's schema, so
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,37 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where table ``name`` keeps its files: a folder under its namespace's
+    location (the warehouse the cluster configures)."""
+    if "." in name:
+        namespace, table = name.rsplit(".", 1)
+        base = spark.catalog.getDatabase(namespace).locationUri
+    else:
+        table = name
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{table}"
+
+
+def attach_stored(spark: SparkSession, name: str, fmt: str = "parquet") -> bool:
+    """Register files a table left at its location in an earlier session.
+
+    The session catalog may forget a table (a new driver, an in-memory
+    catalog) while its files stay in the warehouse; attaching them lets the
+    schema check and the rerun see the stored table. Returns whether the
+    table is known afterwards.
+    """
+    if table_exists(spark, name):
+        return True
+    path = table_location(spark, name)
+    try:
+        spark.read.format(fmt).load(path).schema
+    except AnalysisException:
+        return False
+    spark.catalog.createTable(name, path=path, source=fmt)
+    return True
+
+
 def check_same_schema(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Raise ``SchemaMismatchError`` if ``name`` exists with other columns or types."""
     if table_exists(spark, name):
@@ -49,16 +81,16 @@ def replace_table(df: DataFrame, name: str, *, keep_schema: bool = True,
 
     ``keep_schema=True`` refuses a load whose schema differs from the stored
     table's (bronze); ``False`` lets the write replace the schema (silver).
-    The namespace of ``name`` is created if missing.
+    The namespace of ``name`` is created if missing. The table's files live
+    at a fixed location, so a rerun in a new session replaces them.
     """
     spark = df.sparkSession
     if "." in name:
         ensure_namespace(spark, name.rsplit(".", 1)[0])
+    attach_stored(spark, name, fmt)
     if keep_schema:
         check_same_schema(spark, df, name)
-    elif table_exists(spark, name) and _shape(spark.table(name).schema) != _shape(df.schema):
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).option("path", table_location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
