@@ -1,13 +1,196 @@
-"""Incremental jobs: merge newly landed files instead of rebuilding."""
+"""Incremental jobs: apply newly landed files instead of rebuilding.
+
+Both jobs keep their state under one root folder in shared storage:
+
+- ``applied/run=<n>``: the landing files run ``n`` applied (its commit);
+- the stored result, written so a stopped run can be redone safely.
+
+A run reads the landed rows it is given, keeps the rows of files no finished
+run has applied, and applies only those.
+"""
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise.plans import bronze as B
+from shelfwise.plans import incremental as I
+from shelfwise.plans import silver as S
+from shelfwise.plans.summary import SUMMARY_COLUMNS, store_daily_summary
+from shelfwise.session import state_folder
+from shelfwise.sources.feeds import read_feeds
+from shelfwise.sources.runlog import (
+    LOG_SCHEMA,
+    applied_log,
+    last_fingerprint,
+    last_run,
+    record_run,
+    unapplied,
+)
+
+log = logging.getLogger(__name__)
+
+SILVER_COLUMNS = [*B.TRANSACTION_COLUMNS, *B.LINEAGE_COLUMNS]
+DEFAULT_BLOCK_SIZE = 1_000_000
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _files(rows: DataFrame, feed: str, fingerprint: str = "") -> DataFrame:
+    return rows.select("source_file").distinct().select(
+        "source_file", F.lit(feed).alias("feed"), F.lit(fingerprint).alias("fingerprint"))
+
+
+# Cleaned sale lines, merged by transaction id.
+
+def stored_transactions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored cleaned sale lines, with their hidden merge columns."""
+    return _read_or_none(spark, f"{root}/silver_transactions")
+
+
+def upsert_transactions(spark: SparkSession, landed: DataFrame, root: str,
+                        block_size: int = DEFAULT_BLOCK_SIZE,
+                        ingested_at: datetime | None = None) -> DataFrame:
+    """Merge the rows of not-yet-merged landing files into the stored table.
+
+    Only the id blocks the new lines fall in are rebuilt and replaced
+    (dynamic partition overwrite); the merged blocks are checkpointed first,
+    so the write never reads the files it replaces. Returns the stored
+    table's cleaned columns.
+    """
+    run = last_run(spark, root) + 1
+    new_raw = unapplied(landed, applied_log(spark, root), "transactions")
+    files = _files(new_raw, "transactions").checkpoint(eager=True)
+    if files.isEmpty():
+        return _silver_view(spark, root)
+    new = B.type_transactions(new_raw, ingested_at or datetime.now(timezone.utc))
+    blocks = new.select(I.id_block(block_size).alias(I.BLOCK)).distinct()
+    stored = stored_transactions(spark, root)
+    if stored is None:
+        stored_blocks = spark.createDataFrame([], new.schema).withColumn(
+            I.RAW_QUANTITY, F.col("quantity")).withColumn(I.BLOCK, F.lit(0).cast("bigint"))
+    else:
+        stored_blocks = stored.join(blocks, I.BLOCK, "left_semi")
+    merged = I.merge_transactions(stored_blocks, new, block_size).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        I.BLOCK).parquet(f"{root}/silver_transactions")
+    record_run(spark, root, run, files)
+    log.info("merge run %d applied %d files", run, files.count())
+    return _silver_view(spark, root)
+
+
+def _silver_view(spark: SparkSession, root: str) -> DataFrame:
+    stored = stored_transactions(spark, root)
+    if stored is None:
+        raise RuntimeError(f"no stored transactions under {root}")
+    return stored.select(*SILVER_COLUMNS)
 
 
 def incremental_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Merge every landing file of the folder's sale lines that no earlier run
+    merged into the stored cleaned table kept for that folder."""
+    root = state_folder(spark, "transactions_upsert", folder)
+    return upsert_transactions(spark, read_feeds(spark, folder).transactions, root)
+
+
+# Store-day summary, refreshed for touched store-days.
+
+def dimension_fingerprint(stores: DataFrame, products: DataFrame) -> str:
+    """A content hash of the store list and catalog (one small scalar); a
+    change makes the next run recompute every summary row."""
+    def digest(df: DataFrame) -> F.Column:
+        return F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0))
+
+    row = stores.agg(digest(stores).alias("s"), F.count(F.lit(1)).alias("n")).first()
+    row2 = products.agg(digest(products).alias("p"), F.count(F.lit(1)).alias("n")).first()
+    return f"{row['s']}:{row['n']}:{row2['p']}:{row2['n']}"
+
+
+def refresh_summary(spark: SparkSession, root: str, landed_transactions: DataFrame,
+                    landed_inventory: DataFrame, raw_stores: DataFrame, raw_products: DataFrame,
+                    ingested_at: datetime | None = None) -> DataFrame:
+    """Apply not-yet-applied sale and snapshot files to the stored summary.
+
+    New rows are kept under ``rows/<feed>/run=<n>``; the touched store-days
+    are recomputed from the rows of all applied runs and the stored summary
+    of the last run is copied with those rows replaced into
+    ``summary/run=<n>``. Recording the applied files commits the run.
+    """
+    at = ingested_at or datetime.now(timezone.utc)
+    logged = applied_log(spark, root)
+    previous = last_run(spark, root)
+    run = previous + 1
+    new_tx = unapplied(landed_transactions, logged, "transactions")
+    new_inv = unapplied(landed_inventory, logged, "inventory")
+    fingerprint = dimension_fingerprint(raw_stores, raw_products)
+    dims_changed = previous > 0 and fingerprint != last_fingerprint(logged)
+    files = _files(new_tx, "transactions", fingerprint).unionByName(
+        _files(new_inv, "inventory", fingerprint)).checkpoint(eager=True)
+    if files.isEmpty() and not dims_changed:
+        return stored_summary(spark, root)
+
+    apply_summary_rows(spark, root, run, previous, new_tx, new_inv, raw_stores, raw_products, at,
+                       full=previous == 0 or dims_changed)
+    marker = spark.createDataFrame([(None, "dimensions", fingerprint)], LOG_SCHEMA)
+    record_run(spark, root, run, files.unionByName(marker))
+    return stored_summary(spark, root)
+
+
+def apply_summary_rows(spark: SparkSession, root: str, run: int, previous: int,
+                       new_tx: DataFrame, new_inv: DataFrame, raw_stores: DataFrame,
+                       raw_products: DataFrame, at, full: bool) -> None:
+    """Store run ``run``'s new raw rows typed, and the summary after it.
+
+    ``full`` recomputes every store-day from all stored rows; otherwise only
+    the touched store-days are recomputed and the summary of run
+    ``previous`` is copied with them replaced. Rewriting the same run number
+    overwrites, so a stopped run can simply be redone.
+    """
+    B.type_transactions(new_tx, at).write.mode("overwrite").parquet(f"{root}/rows/transactions/run={run}")
+    B.type_inventory(new_inv, at).write.mode("overwrite").parquet(f"{root}/rows/inventory/run={run}")
+    all_tx = spark.read.parquet(f"{root}/rows/transactions").filter(F.col("run") <= run).drop("run")
+    all_inv = spark.read.parquet(f"{root}/rows/inventory").filter(F.col("run") <= run).drop("run")
+    stores = S.silver_stores(B.type_stores(raw_stores, at))
+    products = S.silver_products(B.type_products(raw_products, at))
+    if full:
+        summary = store_daily_summary(S.SilverTables(
+            stores, products, S.silver_transactions(all_tx), S.silver_inventory(all_inv)))
+    else:
+        new_tx_rows = spark.read.parquet(f"{root}/rows/transactions/run={run}")
+        new_inv_rows = spark.read.parquet(f"{root}/rows/inventory/run={run}")
+        touched = I.touched_store_days(new_tx_rows, new_inv_rows, all_tx).checkpoint(eager=True)
+        recomputed = I.recompute_store_days(touched, all_tx, all_inv, stores, products)
+        old = spark.read.parquet(f"{root}/summary/run={previous}")
+        summary = I.replace_store_days(old, touched, recomputed)
+    summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{root}/summary/run={run}")
+
+
+def summary_as_of(spark: SparkSession, root: str, run: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/summary/run={run}")
+
+
+def stored_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary as of the last finished run."""
+    run = last_run(spark, root)
+    if run == 0:
+        raise RuntimeError(f"no finished run under {root}")
+    return spark.read.parquet(f"{root}/summary/run={run}")
 
 
 def incremental_store_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Apply every sale and snapshot file of the folder that no earlier run
+    applied to the stored summary kept for that folder."""
+    root = state_folder(spark, "store_daily_summary", folder)
+    raw = read_feeds(spark, folder)
+    return refresh_summary(spark, root, raw.transactions, raw.inventory, raw.stores, raw.products)
+

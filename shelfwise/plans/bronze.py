@@ -88,7 +88,7 @@ def inventory_values() -> list[Column]:
     ]
 
 
-def _lineage(source: Column, ingested_at: datetime | None) -> list[Column]:
+def _lineage(source: Column, ingested_at: datetime | Column | None) -> list[Column]:
     return [load_time(ingested_at).alias(INGESTED_AT), source.cast("string").alias(SOURCE_FILE)]
 
 
@@ -106,12 +106,12 @@ def type_products(raw: DataFrame, ingested_at: datetime | None = None,
     return raw.select(*product_values(), *_lineage(src, ingested_at))
 
 
-def type_transactions(raw: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+def type_transactions(raw: DataFrame, ingested_at: datetime | Column | None = None) -> DataFrame:
     """Bronze sale lines; quantity parsed from text, money as exact decimals."""
     return raw.select(*transaction_values(), *_lineage(F.col("source_file"), ingested_at))
 
 
-def type_inventory(raw: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+def type_inventory(raw: DataFrame, ingested_at: datetime | Column | None = None) -> DataFrame:
     """Bronze stock snapshots; repeated and anomalous rows kept unchanged."""
     return raw.select(*inventory_values(), *_lineage(F.col("source_file"), ingested_at))
 

@@ -7,6 +7,7 @@ reads ``spark.checkpoint.dir`` from the session.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,10 +34,12 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: jobs that cut lineage or keep state must write
-    to storage every executor and a restarted driver can reach.
+    The configured value is used, not the per-application subfolder Spark
+    makes for ``checkpoint()``, so state kept here outlives one driver.
+    Raises when it is unset: jobs that keep state must write to storage every
+    executor and a restarted driver can reach.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return folder.rstrip("/")
@@ -50,3 +53,10 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_shared_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     return shared_folder(spark, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder under the shared checkpoint folder for the state of
+    ``job`` fed from ``source``; the same job on the same source resumes."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return shared_folder(spark, "shelfwise-state", job, digest)

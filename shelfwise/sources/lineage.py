@@ -12,12 +12,15 @@ INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
 
 
-def load_time(at: datetime | None = None) -> Column:
+def load_time(at: datetime | Column | None = None) -> Column:
     """One load time for every row of a load, fixed when the plan is built.
 
     A literal rather than ``current_timestamp()``: the same plan evaluated
-    twice (write, then count) still gives one value.
+    twice (write, then count) still gives one value. A stream passes
+    ``current_timestamp()``, which is fixed per micro-batch.
     """
+    if isinstance(at, Column):
+        return at
     at = at or datetime.now(timezone.utc)
     return F.lit(at).cast("timestamp")
 
