@@ -43,10 +43,14 @@ def test_stock_report_reads_only_the_columns_it_needs(spark, small):
     assert scans and all("landed_at" not in s and "last_restock_date" not in s for s in scans)
 
 
-def test_filters_reach_the_scan(spark, small):
-    df = reports.sales_of_uncarried_products(spark, small)
-    assert "PushedFilters: [IsNotNull(store_id), IsNotNull(product_id)" in _plan(df) or \
-        "IsNotNull(store_id)" in _plan(df)
+def test_filters_reach_the_scan_only_where_they_keep_results(spark, small):
+    plan = _plan(layers.summary(spark, small))
+    stock = [line for line in plan.splitlines() if "FileScan" in line and "inventory_snapshots" in line]
+    lines = [line for line in plan.splitlines() if "FileScan" in line and "pos_transactions" in line]
+    assert stock and all("PushedFilters: [IsNotNull(product_id)]" in s for s in stock)
+    # A filter on sale lines must not pass below deduplication: it would
+    # change which copy of a transaction is kept.
+    assert lines and all("PushedFilters: []" in s for s in lines)
 
 
 def test_summary_is_the_same_under_other_partition_counts(spark, small):
