@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import licenses, mixing, quality
+from shelfwise.llm import fingerprints, language, licenses, mixing, packing, quality, toxicity, warc
+from shelfwise.session import fresh_shared_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +36,44 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices found in each document."""
     return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of each document, by a model that has not seen a
+    third of them."""
+    docs = table(spark, folder, "documents").withColumn("held_out", id_remainder(3) == 1)
+    model = language.train_language_model(docs.filter("not held_out"))
+    return language.predict_language(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document, by a model that has not seen a
+    quarter of them."""
+    docs = table(spark, folder, "documents").withColumn("held_out", id_remainder(4) == 2)
+    model = toxicity.train_toxicity_model(docs.filter("not held_out"), table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "held_out", "lang", "text"), model)
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.CUT).cast("int").alias("predicted"), "is_toxic")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and their likeness."""
+    return fingerprints.compare_edits(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page, written to web archives and read back."""
+    path = fresh_shared_folder(spark, "archives")
+    warc.write_warc(table(spark, folder, "pages"), path)
+    records = warc.read_warc(spark, path).filter(F.col("record_type").isin("response", "revisit"))
+    return records.select(
+        F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha1("payload"), F.col("payload_digest")).alias("payload_digest"), "record_type",
+        F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long").alias("refers_to"))

@@ -20,6 +20,8 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+NOT_LETTERS = np.ones(256, bool)
+NOT_LETTERS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[ord("A"):ord("Z") + 1] += 32
 
@@ -50,9 +52,9 @@ class Slice:
     ``bounds[i + 1]`` the words of text ``i``.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int, gaps: np.ndarray = IS_SPACE):
         self.data, self.offsets, self.first, self.rows = data, offsets, first, len(offsets) - 1
-        word = ~IS_SPACE[data]
+        word = ~gaps[data]
         edge = np.ones(len(data) + 1, bool)
         edge[1:-1] = ~word[:-1]
         edge[offsets] = True
@@ -88,8 +90,9 @@ class Slice:
         return self.hashes(self.starts, self.ends, folded)
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Slices of a text column; NULL reads as the empty text."""
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, gaps: np.ndarray = IS_SPACE) -> Iterator[Slice]:
+    """Slices of a text column; NULL reads as the empty text. ``gaps`` marks
+    the byte values that part words."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -104,7 +107,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         own = offsets[first:last + 1]
-        yield Slice(raw[own[0]:own[-1]], own - own[0], first)
+        yield Slice(raw[own[0]:own[-1]], own - own[0], first, gaps)
         first = last
 
 
