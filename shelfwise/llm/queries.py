@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import fingerprints, language, licenses, mixing, packing, quality, toxicity, warc
+from shelfwise.llm import (
+    fingerprints, language, language_model, licenses, mixing, near_duplicates, packing, quality, toxicity, warc,
+)
 from shelfwise.session import fresh_shared_folder
 
 
@@ -77,3 +79,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long").alias("page_id"), "payload_bytes",
         F.coalesce(F.sha1("payload"), F.col("payload_digest")).alias("payload_digest"), "record_type",
         F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long").alias("refers_to"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability by a model that has not seen a tenth of them."""
+    scored = language_model.score_texts(table(spark, folder, "documents"), id_remainder(10) != 0)
+    return scored.withColumn("held_out", ~F.col("trained")).drop("trained")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each document, by three-word shingles that
+    overlap by 85 percent."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
