@@ -45,10 +45,11 @@ def orphan_audit(child: DataFrame, parent: DataFrame, key: str,
 
 
 def orphan_key_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Each distinct orphaned key value (NULL included) with its row count."""
-    return orphan_rows(child.select(key), parent, key).groupBy(key).agg(
-        F.count(F.lit(1)).alias("orphan_rows")
-    )
+    """Each distinct orphaned key value (NULL included) with its row count.
+
+    Rows are counted by key before the join, so a frequent key is one row there."""
+    counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("orphan_rows"))
+    return orphan_rows(counts, parent, key).select(key, "orphan_rows")
 
 
 def null_violations(df: DataFrame, column: str | Column) -> DataFrame:

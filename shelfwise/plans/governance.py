@@ -37,16 +37,17 @@ def publish_masked_directory(spark: SparkSession, stores_table: str, view: str,
     """Create or replace a store directory view that masks sensitive columns
     for every reader whose ``current_user()`` is not privileged.
 
-    Masking keeps the shape of the text (upper-case letters become ``X``,
-    lower-case ``x``, digits ``n``) and cuts the opening date to its year.
+    Masking keeps the length of the text (upper-case letters become ``X``,
+    lower-case ``x``, digits ``n``, everything else ``*``, so that scripts
+    without case are hidden too) and cuts the opening date to its year.
     """
     if "." in view:
         ensure_namespace(spark, view.rsplit(".", 1)[0])
     users = ", ".join(sql_string(u) for u in privileged_users) or "NULL"
     allowed = f"current_user() IN ({users})"
     cols = {
-        "store_name": f"CASE WHEN {allowed} THEN store_name ELSE mask(store_name) END",
-        "city": f"CASE WHEN {allowed} THEN city ELSE mask(city) END",
+        "store_name": f"CASE WHEN {allowed} THEN store_name ELSE mask(store_name, 'X', 'x', 'n', '*') END",
+        "city": f"CASE WHEN {allowed} THEN city ELSE mask(city, 'X', 'x', 'n', '*') END",
         "opened_date": f"CASE WHEN {allowed} THEN opened_date ELSE trunc(opened_date, 'year') END",
     }
     select = ", ".join([

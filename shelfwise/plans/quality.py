@@ -232,8 +232,8 @@ def duplicate_keys(bronze_transactions: DataFrame) -> DataFrame:
         "transaction_id"
     ).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct(content).alias("__variants"),
+        F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
+        F.size(F.collect_set(content)).alias("__variants"),
     )
     return grouped.filter(F.col("copies") > 1).select(
         "transaction_id", "copies", "files", (F.col("__variants") > 1).alias("differing")

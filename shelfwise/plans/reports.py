@@ -116,10 +116,12 @@ def _line_measures() -> list[F.Column]:
 
 
 def product_daily_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Per known product and day, across all stores."""
-    return known(transactions, products).groupBy("product_id", "transaction_date").agg(
+    """Per known product and day, across all stores. Unknown products are left
+    out after grouping, when a popular product is one row a day."""
+    daily = transactions.groupBy("product_id", "transaction_date").agg(
         F.count_distinct("store_id").alias("selling_stores"), *_line_measures()
     )
+    return known(daily, products)
 
 
 def category_daily_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def sales_of_uncarried_products(transactions: DataFrame, inventory: DataFrame) -
         F.min("transaction_date").alias("first_sale_date"),
         F.max("transaction_date").alias("last_sale_date"),
     )
-    carried = inventory.select(*PAIR)
+    carried = inventory.select(*PAIR).distinct()
     return sold.join(carried, PAIR, "left_anti")
 
 

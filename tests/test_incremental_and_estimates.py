@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.jobs import incremental as INC
 from shelfwise.jobs import layers, reports
+from shelfwise.plans.estimates import approx_basket_value_quantiles
 from shelfwise.sources.feeds import read_feeds
 
 from frames import assert_same_rows
@@ -63,3 +64,17 @@ def test_quantiles_are_actual_values_within_rank_bounds(spark, small):
             assert v in values
             rank = sum(1 for x in values if x <= v)
             assert (q - 0.01) * n <= rank <= (q + 0.01) * n + 1
+
+
+def test_amount_quantiles_cover_lines_without_store_and_a_dominant_store(spark):
+    rows = [(1, float(k % 500)) for k in range(5000)] + [(None, float(k)) for k in range(1, 101)] + [(2, 7.0), (3, None)]
+    lines = spark.createDataFrame(rows, "store_id long, total_amount double").withColumn(
+        "total_amount", F.col("total_amount").cast("decimal(18,2)"))
+    found = {r.store_id: r for r in approx_basket_value_quantiles(lines).collect()}
+    assert set(found) == {1, None, 2}
+    for store, row in found.items():
+        values = [v for s, v in rows if s == store]
+        assert row.lines == len(values)
+        for value, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
+            rank = sum(v <= float(value) for v in values)
+            assert (share - 0.01) * len(values) <= rank <= (share + 0.01) * len(values) + 1

@@ -29,8 +29,18 @@ def test_directory_masks_unless_reader_is_privileged(spark, small):
     plain = read_feeds(spark, small).stores.filter("store_id = 1").first()
     assert masked.store_name != plain.store_name
     assert len(masked.store_name) == len(plain.store_name)
-    assert set(masked.store_name) <= set("Xxn -") | {c for c in plain.store_name if not c.isalnum()}
+    assert set(masked.store_name) <= set("Xxn*")
     assert masked.opened_date.month == 1 and masked.opened_date.day == 1
     me = spark.sql("SELECT current_user()").first()[0]
     view = publish_masked_directory(spark, "silver.stg_stores", "silver.directory_open", [me])
     assert view.filter("store_id = 1").first().store_name == plain.store_name
+
+
+def test_directory_masks_names_in_scripts_without_case(spark):
+    names = ["上海店", "مخزن", "Kiosk 7"]
+    spark.createDataFrame([(k, n, n, "West", "kiosk", None, False) for k, n in enumerate(names)], (
+        "store_id long, store_name string, city string, region string, store_type string, opened_date date, "
+        "is_name_missing boolean")).write.mode("overwrite").saveAsTable("caseless_stores")
+    for row in publish_masked_directory(spark, "caseless_stores", "caseless_directory", []).collect():
+        assert row.store_name == row.city and len(row.city) == len(names[row.store_id])
+        assert set(row.city) <= set("Xxn*")
