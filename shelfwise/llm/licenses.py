@@ -33,7 +33,7 @@ LEAST_DICE = 0.8
 
 def normal_words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def word_pairs(words: Column) -> Column:
@@ -61,16 +61,24 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
              .withColumn("n_pairs", F.explode(F.sequence(
                  F.ceil(F.col("n_wanted") * (least / (2 - least)) - 1e-9).cast("int"),
                  F.floor(F.col("n_wanted") * ((2 - least) / least) + 1e-9).cast("int")))))
-    passages = (docs.select("doc_id", F.explode(F.array_distinct(F.concat(
-                    F.split("text", "\n"), F.array("text")))).alias("passage"))
-                .withColumn("words", normal_words(F.col("passage")))
-                .filter(F.size("words") > 1)
-                .withColumn("pairs", word_pairs(F.col("words")))
-                .withColumn("n_pairs", F.size("pairs")))
+    fewest, most = known.agg(F.min("n_pairs"), F.max("n_pairs")).first()
+    passages = docs.select("doc_id", F.explode(F.array_distinct(F.concat(
+        F.split("text", "\n"), F.array("text")))).alias("passage"))
+    # n + 1 words hold at most n distinct pairs, n + 1 distinct words at least n.
+    fitting = (passages.transform(once, "words", normal_words(F.col("passage")))
+               .filter((F.size("words") > F.lit(fewest)) & (F.size(F.array_distinct("words")) <= F.lit(most) + 1))
+               .transform(once, "pairs", word_pairs(F.col("words")))
+               .withColumn("n_pairs", F.size("pairs")))
     dice = 2 * F.size(F.array_intersect("pairs", "wanted")) / (F.col("n_pairs") + F.col("n_wanted"))
-    return (passages.join(F.broadcast(known), "n_pairs")
-            .withColumn("dice", dice)
+    return (fitting.join(F.broadcast(known), "n_pairs")
+            .transform(once, "dice", dice)
             .filter(F.col("dice") >= least)
             .groupBy("doc_id", "license")
             .agg(F.max(F.struct("dice", "passage")).alias("best"), F.countDistinct("passage").alias("places"))
             .select("doc_id", "license", "best.dice", "best.passage", "places"))
+
+
+def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with a column that is computed once per row: filters on it are
+    not moved before the step, which would compute it again for each."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
