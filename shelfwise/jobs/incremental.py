@@ -5,6 +5,8 @@ Both jobs keep their state under one root folder in shared storage:
 - ``applied/run=<n>``: the landing files run ``n`` applied (its commit);
 - the stored result, written so a stopped run can be redone safely.
 
+That folder lies in the warehouse, as it is kept data and not scratch.
+
 A run reads the landed rows it is given, keeps the rows of files no finished
 run has applied, and applies only those.
 """
@@ -12,6 +14,7 @@ run has applied, and applies only those.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -54,8 +57,22 @@ def _files(rows: DataFrame, feed: str, fingerprint: str = "") -> DataFrame:
 # Cleaned sale lines, merged by transaction id.
 
 def stored_transactions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored cleaned sale lines, with their hidden merge columns."""
-    return _read_or_none(spark, f"{root}/silver_transactions")
+    """The stored cleaned sale lines, with their hidden merge columns; None
+    before the first finished run.
+
+    Each run leaves the id blocks it rebuilt in a part of its own. A block's
+    rows are those of the last finished run that rebuilt it; parts the log does
+    not name belong to stopped runs and are never read.
+    """
+    finished = applied_log(spark, root).select("run", F.col("fingerprint").alias("part")).distinct()
+    parts = [r["part"] for r in finished.select("part").distinct().collect()]
+    if not parts:
+        return None
+    blocks = spark.read.option("basePath", f"{root}/blocks").parquet(*[f"{root}/blocks/part={p}" for p in parts])
+    holders = blocks.join(finished, "part").groupBy(I.BLOCK).agg(F.max_by("part", "run").alias("part"))
+    lines = spark.read.option("basePath", f"{root}/lines").parquet(*[f"{root}/lines/part={p}" for p in parts])
+    return lines.withColumn(I.BLOCK, F.col(I.BLOCK).cast("bigint")).join(
+        holders, ["part", I.BLOCK], "left_semi").drop("part")
 
 
 def upsert_transactions(spark: SparkSession, landed: DataFrame, root: str,
@@ -63,30 +80,37 @@ def upsert_transactions(spark: SparkSession, landed: DataFrame, root: str,
                         ingested_at: datetime | None = None) -> DataFrame:
     """Merge the rows of not-yet-merged landing files into the stored table.
 
-    Only the id blocks the new lines fall in are rebuilt and replaced
-    (dynamic partition overwrite); the merged blocks are checkpointed first,
-    so the write never reads the files it replaces. Returns the stored
-    table's cleaned columns.
+    Only the id blocks the new lines fall in are rebuilt. They go to a new part
+    beside the stored ones, one file per block, and count once the run log,
+    written last, names that part: a run stopped at any point changes nothing,
+    and the next run merges its files again. Returns the stored table's cleaned
+    columns.
     """
     run = last_run(spark, root) + 1
+    part = f"p{uuid.uuid4().hex}"
     new_raw = unapplied(landed, applied_log(spark, root), "transactions")
-    files = _files(new_raw, "transactions").checkpoint(eager=True)
+    files = _files(new_raw, "transactions", part).checkpoint(eager=True)
     if files.isEmpty():
         return _silver_view(spark, root)
+    write_merged_blocks(spark, new_raw, root, part, block_size, ingested_at)
+    record_run(spark, root, run, files)
+    log.info("merge run %d applied %d files", run, files.count())
+    return _silver_view(spark, root)
+
+
+def write_merged_blocks(spark: SparkSession, new_raw: DataFrame, root: str, part: str, block_size: int,
+                        ingested_at: datetime | None = None) -> None:
+    """Write the id blocks that new rows touch, merged with their stored rows."""
     new = B.type_transactions(new_raw, ingested_at or datetime.now(timezone.utc))
-    blocks = new.select(I.id_block(block_size).alias(I.BLOCK)).distinct()
+    touched = f"{root}/blocks/part={part}"
+    new.select(I.id_block(block_size).alias(I.BLOCK)).distinct().write.parquet(touched)
     stored = stored_transactions(spark, root)
     if stored is None:
-        stored_blocks = spark.createDataFrame([], new.schema).withColumn(
-            I.RAW_QUANTITY, F.col("quantity")).withColumn(I.BLOCK, F.lit(0).cast("bigint"))
+        stored = spark.createDataFrame([], new.schema).withColumn(I.RAW_QUANTITY, F.col("quantity"))
     else:
-        stored_blocks = stored.join(blocks, I.BLOCK, "left_semi")
-    merged = I.merge_transactions(stored_blocks, new, block_size).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        I.BLOCK).parquet(f"{root}/silver_transactions")
-    record_run(spark, root, run, files)
-    log.info("merge run %d applied %d files", run, files.count())
-    return _silver_view(spark, root)
+        stored = stored.join(spark.read.parquet(touched), I.BLOCK, "left_semi")
+    merged = I.merge_transactions(stored, new, block_size)
+    merged.repartition(I.BLOCK).write.partitionBy(I.BLOCK).parquet(f"{root}/lines/part={part}")
 
 
 def _silver_view(spark: SparkSession, root: str) -> DataFrame:

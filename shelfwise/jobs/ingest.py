@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.jobs.layers import type_feeds
+from shelfwise.sources.csv import FEEDS, csv_columns, split_records, type_csv
 from shelfwise.sources.feeds import read_feeds
 from shelfwise.sources.tables import ensure_namespace, replace_table, stored_rows
 
@@ -49,7 +51,8 @@ def load_bronze(raw: DataFrame, typed: DataFrame, table: str, label: str) -> Rec
     spark = typed.sparkSession
     replace_table(typed, table, keep_schema=True)
     report = Reconciliation(label, raw.count(), stored_rows(spark, table))
-    log.info("bronze %s: source %d rows, stored %d rows, %s", table, report.source_rows,
+    level = logging.INFO if report.status == "OK" else logging.WARNING
+    log.log(level, "bronze %s: source %d rows, stored %d rows, %s", table, report.source_rows,
              report.stored_rows, report.status)
     return report
 
@@ -101,3 +104,26 @@ def bronze_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Entry job of the bronze layer: one reconciliation row per feed."""
     reports = refresh_bronze(spark, folder)
     return spark.createDataFrame([r.as_row() for r in reports], RECONCILIATION_SCHEMA)
+
+
+def load_csv_records(records: DataFrame, ingested_at: datetime | None = None) -> list[Reconciliation]:
+    """Load CSV landing lines (feed, source_file, line_no, record) into one
+    bronze table per feed, ``bronze.csv_<feed>``; one report per feed."""
+    at = ingested_at or datetime.now(timezone.utc)
+    lines = records.filter(F.col("line_no") > 1)
+    reports = []
+    for feed in FEEDS:
+        own = lines.filter(F.col("feed") == feed)
+        reports.append(load_bronze(own, type_csv(split_records(own, feed), feed, at), f"{BRONZE}.csv_{feed}", feed))
+    return reports
+
+
+def csv_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV landing files of all feeds; returns the rows of the four
+    tables below each other, with NULL in the other feeds' columns."""
+    load_csv_records(spark.read.parquet(f"{folder}/csv_landing_records.parquet"))
+    rows = None
+    for feed in FEEDS:
+        own = spark.table(f"{BRONZE}.csv_{feed}").withColumn("feed", F.lit(feed))
+        rows = own if rows is None else rows.unionByName(own, allowMissingColumns=True)
+    return rows.select(*csv_columns())

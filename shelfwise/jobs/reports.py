@@ -97,3 +97,18 @@ def approx_distinct_products_sold(spark: SparkSession, folder: str) -> DataFrame
 def approx_basket_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per-store line-amount percentiles with bounded rank error."""
     return E.approx_basket_value_quantiles(layers.silver(spark, folder).transactions)
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each store's stock of a product will last at its recent sales."""
+    return K.stock_cover_days(layers.silver(spark, folder).transactions, layers.bronze(spark, folder).inventory)
+
+
+def stockout_lost_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated units not sold because a product was out of stock."""
+    return K.stockout_lost_sales(layers.silver(spark, folder).transactions, layers.bronze(spark, folder).inventory)
+
+
+def store_opening_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per store-day by the store's opening year and type."""
+    return R.store_opening_cohorts(layers.sales_mart(spark, folder), layers.bronze(spark, folder).stores)

@@ -221,3 +221,19 @@ SELECT summary_date, count(*) AS stores_reporting,
        CAST(sum(backorder_anomaly_count) AS BIGINT) AS anomaly_rows,
        CAST(count(*) FILTER (WHERE low_stock_product_count > 0) AS BIGINT) AS stores_needing_restock
 FROM store_daily_summary GROUP BY ALL"""
+
+
+def store_opening_cohorts(sales_mart: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sales per store-day by the stores' opening year and type, to compare new
+    with mature stores. Unlisted stores form the cohort without year and type.
+    """
+    by_store = sales_mart.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("transaction_count").alias("sales"), F.sum("total_revenue").alias("paid"))
+    cohort = stores.select("store_id", F.year("opened_date").alias("opening_year"), "store_type")
+    totals = by_store.join(cohort, "store_id", "left").groupBy("opening_year", "store_type").agg(
+        F.count("store_id").alias("stores"), F.sum("days").alias("store_days"),
+        F.sum("sales").cast("bigint").alias("transactions"), F.sum("paid").cast("decimal(20,2)").alias("revenue"))
+    days = F.col("store_days").cast("decimal(15,0)")
+    return totals.select(
+        "*", ratio_half_away(F.col("transactions").cast("decimal(18,0)"), days).alias("transactions_per_store_day"),
+        ratio_half_away(F.col("revenue"), days).alias("revenue_per_store_day"))

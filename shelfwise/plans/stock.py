@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.money import MONEY, WIDE_MONEY
+from shelfwise.functions.money import MONEY, WIDE_MONEY, ratio_half_away
 from shelfwise.operators.dedup import keep_first_per_key
 from shelfwise.operators.runs import consecutive_day_runs, missing_days
 
@@ -184,3 +184,46 @@ WHERE store_id IS NOT NULL AND product_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM typed_inventory i
                   WHERE i.store_id = t.store_id AND i.product_id = t.product_id)
 GROUP BY ALL"""
+
+
+def units_per_day(transactions: DataFrame) -> DataFrame:
+    """Units sold per store, product and day; NULL quantities are skipped."""
+    return transactions.groupBy(*PAIR, F.col("transaction_date").alias("day")).agg(F.sum("quantity").alias("units"))
+
+
+def stock_cover_days(transactions: DataFrame, inventory: DataFrame, days: int = 28, low: int = 7) -> DataFrame:
+    """How long each store's latest stock of a product lasts at the rate of
+    sale of the ``days`` days up to that count; low below ``low`` days.
+
+    Of several counts on the latest day the smallest is taken; negative ones are
+    errors and ignored. Without sales the cover is unknown and not low.
+    """
+    latest = (inventory.filter(F.col("snapshot_date").isNotNull() & (F.col("stock_qty") >= 0))
+              .groupBy(*PAIR).agg(F.max(F.struct("snapshot_date", (-F.col("stock_qty")).alias("less"))).alias("last"))
+              .select(*PAIR, F.col("last.snapshot_date").alias("stock_date"), (-F.col("last.less")).alias("stock_qty")))
+    recent = (units_per_day(transactions).join(latest.select(*PAIR, "stock_date"), PAIR)
+              .filter(F.col("day").between(F.date_sub("stock_date", days - 1), F.col("stock_date")))
+              .groupBy(*PAIR).agg(F.sum("units").alias("sold")))
+    sold, stock = F.coalesce("sold", F.lit(0)), F.col("stock_qty").cast("bigint")
+    return latest.join(recent, PAIR, "left").select(
+        *PAIR, "stock_date", "stock_qty", sold.cast("bigint").alias(f"units_{days}d"),
+        F.when(sold > 0, ratio_half_away((stock * days).cast("decimal(20,0)"), sold.cast("decimal(18,0)")))
+        .alias("cover_days"),
+        ((sold > 0) & (stock * days < sold * low)).alias("is_low_cover"))
+
+
+def stockout_lost_sales(transactions: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Units each store failed to sell of a product while it was out of stock:
+    what its in-stock rate of sale would have given on those days, less what was
+    sold on them all the same. NULL for a product never seen in stock.
+    """
+    counted = (inventory.filter(F.col("snapshot_date").isNotNull() & F.col("stock_qty").isNotNull())
+               .groupBy(*PAIR, F.col("snapshot_date").alias("day")).agg((F.max("stock_qty") > 0).alias("in_stock")))
+    units = F.coalesce("units", F.lit(0))
+    pairs = (counted.join(units_per_day(transactions), [*PAIR, "day"], "left").groupBy(*PAIR).agg(
+        F.count_if(~F.col("in_stock")).alias("out_days"), F.count_if("in_stock").alias("in_days"),
+        F.sum(F.when(F.col("in_stock"), units).otherwise(0)).alias("units_in"),
+        F.sum(F.when(F.col("in_stock"), 0).otherwise(units)).alias("units_out")).filter("out_days > 0"))
+    missed = F.greatest(F.col("out_days") * F.col("units_in") - F.col("units_out") * F.col("in_days"), F.lit(0))
+    return pairs.withColumn("lost_units", ratio_half_away(
+        missed.cast("decimal(20,0)"), F.col("in_days").cast("decimal(18,0)")))

@@ -56,7 +56,7 @@ def fresh_shared_folder(spark: SparkSession, label: str) -> str:
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder under the shared checkpoint folder for the state of
-    ``job`` fed from ``source``; the same job on the same source resumes."""
+    """A stable folder in the warehouse for the state of ``job`` fed from
+    ``source``; the same job on the same source resumes."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return shared_folder(spark, "shelfwise-state", job, digest)
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "shelfwise-state", job, digest])

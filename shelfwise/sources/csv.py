@@ -1,28 +1,67 @@
-"""Positional CSV scan for landing files.
+"""CSV landing lines, bound to columns by position.
 
-Landing CSV files carry a header, but their columns bind by position to the
-feed's declared names. Every column is first read as text, so a cell that does
-not fit its type is still seen; typing then happens with the same never-raising
-parsers the Parquet feeds use.
+Landing CSV files carry a header, but its names vary, so fields bind to the
+feed's columns by their place. Every field is first split off as text and then
+typed; what does not fit its type becomes NULL and never stops a load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from datetime import datetime
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read CSV files with a header; columns bind by position to ``columns``.
+from shelfwise.functions.money import MONEY
+from shelfwise.sources.lineage import INGESTED_AT, SOURCE_FILE, load_time
 
-    All values arrive as strings; ``_metadata.file_path`` stays available for
-    lineage.
-    """
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return (
-        spark.read.option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", "true")
-        .schema(schema)
-        .csv(path)
-    )
+FEEDS = {
+    "stores": {"store_id": "bigint", "store_name": "string", "city": "string", "region": "string",
+               "store_type": "string", "opened_date": "date"},
+    "products": {"product_id": "bigint", "product_name": "string", "category": "string", "price": MONEY},
+    "transactions": {"transaction_id": "bigint", "store_id": "bigint", "product_id": "bigint",
+                     "transaction_date": "date", "quantity": "int", "unit_price": MONEY,
+                     "total_amount": MONEY, "payment_method": "string"},
+    "inventory": {"store_id": "bigint", "product_id": "bigint", "snapshot_date": "date", "stock_qty": "int",
+                  "reorder_point": "int", "last_restock_date": "date"},
+}
+#: A doubled quote inside quotes is one quote; a backslash is plain text.
+OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+FORMS = {
+    "bigint": r"^([+-]?[0-9]+)(\.0+)?\z",
+    "int": r"^([+-]?[0-9]+)(\.0+)?\z",
+    MONEY: r"^([+-]?[0-9]+(\.[0-9]{1,2})?)\z",
+    "date": r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z",
+}
+
+
+def split_records(records: DataFrame, feed: str) -> DataFrame:
+    """The fields of each line (record, source_file) as text; empty and missing
+    ones are NULL, surplus ones are left out."""
+    schema = ", ".join(f"{name} string" for name in FEEDS[feed])
+    fields = records.select("source_file", F.from_csv("record", schema, OPTIONS).alias("f"))
+    return fields.select(*[F.nullif(F.col("f")[name], F.lit("")).alias(name) for name in FEEDS[feed]], "source_file")
+
+
+def typed_field(name: str, kind: str) -> Column:
+    """A text field as ``kind``; NULL unless written in that type's plain form."""
+    if kind == "string":
+        return F.col(name)
+    return F.when(F.col(name).rlike(FORMS[kind]), F.regexp_extract(name, FORMS[kind], 1)).try_cast(kind).alias(name)
+
+
+def type_csv(fields: DataFrame, feed: str, ingested_at: datetime | None = None) -> DataFrame:
+    """Text fields as the feed's typed columns with lineage. Products keep the
+    price as written in ``price_text``."""
+    columns = [typed_field(name, kind) for name, kind in FEEDS[feed].items()]
+    if feed == "products":
+        columns.append(F.col("price").alias("price_text"))
+    return fields.select(*columns, load_time(ingested_at).alias(INGESTED_AT), F.col("source_file").alias(SOURCE_FILE))
+
+
+def csv_columns() -> list[str]:
+    """The columns of all feeds together, each once."""
+    return ["feed", "transaction_id", "store_id", "product_id", "store_name", "city", "region", "store_type",
+            "opened_date", "product_name", "category", "price", "price_text", "transaction_date", "quantity",
+            "unit_price", "total_amount", "payment_method", "snapshot_date", "stock_qty", "reorder_point",
+            "last_restock_date", INGESTED_AT, SOURCE_FILE]

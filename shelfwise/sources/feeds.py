@@ -1,6 +1,6 @@
 """Readers of the four raw landing feeds.
 
-The feeds arrive as one table each (Parquet by default) under a data folder:
+The feeds arrive as one Parquet table each under a data folder:
 ``stores``, ``products``, ``pos_transactions`` and ``inventory_snapshots``.
 Reading is lazy; Catalyst prunes columns and pushes filters into the scan of
 whatever each downstream plan uses.
@@ -20,13 +20,13 @@ INVENTORY = "inventory_snapshots"
 FEED_TABLES = (STORES, PRODUCTS, TRANSACTIONS, INVENTORY)
 
 
-def feed_path(folder: str, name: str, fmt: str = "parquet") -> str:
-    return f"{folder.rstrip('/')}/{name}.{fmt}"
+def feed_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw feed as landed, with its original column names and types."""
-    return spark.read.format(fmt).load(feed_path(folder, name, fmt))
+    return spark.read.parquet(feed_path(folder, name))
 
 
 @dataclass(frozen=True)
@@ -39,10 +39,10 @@ class RawFeeds:
     inventory: DataFrame
 
 
-def read_feeds(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawFeeds:
+def read_feeds(spark: SparkSession, folder: str) -> RawFeeds:
     return RawFeeds(
-        stores=read_feed(spark, folder, STORES, fmt),
-        products=read_feed(spark, folder, PRODUCTS, fmt),
-        transactions=read_feed(spark, folder, TRANSACTIONS, fmt),
-        inventory=read_feed(spark, folder, INVENTORY, fmt),
+        stores=read_feed(spark, folder, STORES),
+        products=read_feed(spark, folder, PRODUCTS),
+        transactions=read_feed(spark, folder, TRANSACTIONS),
+        inventory=read_feed(spark, folder, INVENTORY),
     )
