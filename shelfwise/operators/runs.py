@@ -39,15 +39,12 @@ def day_bounds(df: DataFrame, day: str) -> tuple:
 def missing_days(present: DataFrame, keys: list[str], day: str) -> DataFrame:
     """Days of the table's period on which a key that occurs at all has no row.
 
-    Every key is expanded to every day of the period with
-    ``explode(sequence(...))`` and the present (key, day) rows are removed
-    with an anti join; both sides are shuffled once on the same columns.
+    The days of each key are collected once, at most as many as the period
+    has, and taken out of the period's calendar.
     """
     lo, hi = day_bounds(present, day)
     if lo is None:
         return present.select(*keys, F.col(day).alias("missing_date")).limit(0)
-    grid = present.select(*keys).distinct().select(
-        *keys, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("missing_date")
-    )
-    seen = present.select(*keys, F.col(day).alias("missing_date"))
-    return grid.join(seen, [*keys, "missing_date"], "left_anti")
+    seen = present.groupBy(*keys).agg(F.collect_set(day).alias("__days"))
+    calendar = F.sequence(F.lit(lo), F.lit(hi))
+    return seen.select(*keys, F.explode(F.array_except(calendar, "__days")).alias("missing_date"))

@@ -22,6 +22,7 @@ from shelfwise.operators.dedup import keep_first_per_key
 from shelfwise.operators.integrity import matched_flag
 from shelfwise.plans import bronze as B
 from shelfwise.plans.silver import silver_products
+from shelfwise.sources.tables import ensure_namespace, table_exists, table_location
 from shelfwise.streaming.files import earlier_batches, file_order, write_batch
 
 LINE_COLUMNS = B.TRANSACTION_COLUMNS
@@ -36,13 +37,22 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool = Tr
 
 # Bronze appends.
 
-def start_bronze_append(raw: DataFrame, feed: str, output: str, checkpoint: str,
+def start_bronze_append(raw: DataFrame, feed: str, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Type each landed file as bronze and append it to the Parquet table at
-    ``output``. ``_ingested_at`` is the commit time of the row's batch; the
-    file sink's log makes every batch visible exactly once."""
+    """Type each landed file as bronze and append it to ``table``, which is
+    created if missing. ``_ingested_at`` is the commit time of the row's batch;
+    the file sink's log makes every batch visible exactly once.
+
+    ``table`` (namespace.name) belongs to the stream alone: the batch load
+    replaces the files of its own table, and with them the sink's log.
+    """
+    spark = raw.sparkSession
     typer = {"transactions": B.type_transactions, "inventory": B.type_inventory}[feed]
     typed = typer(raw, F.current_timestamp())
+    ensure_namespace(spark, table.rsplit(".", 1)[0])
+    output = table_location(spark, table)
+    if not table_exists(spark, table):
+        spark.catalog.createTable(table, path=output, source="parquet", schema=typed.schema)
     writer = typed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.outputMode("append").start(output)
