@@ -80,6 +80,30 @@ def test_near_duplicates_equal_an_exact_join(docs, texts, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_members_of_a_large_bucket_join_by_their_only_link(spark):
+    rng = random.Random(8)
+
+    def changed(own: list[str], count: int) -> list[str]:
+        places = set(rng.sample(range(len(own)), count))
+        return [f"x{rng.random()}" if k in places else word for k, word in enumerate(own)]
+
+    # Variants of one text, too far apart to be linked, and a later version of some.
+    base = [f"w{k}" for k in range(400)]
+    family = [changed(base, rng.randint(7, 9)) for _ in range(400)]
+    family += [changed(own, 8) for own in family[:150]]
+    sets = [{tuple(own[i:i + 3]) for i in range(398)} for own in family]
+    group = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            shared = len(one & sets[b])
+            if group[a] != group[b] and 100 * shared >= 85 * (len(one) + len(sets[b]) - shared):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if x == old else x for x in group]
+    docs = spark.createDataFrame([(k, " ".join(own)) for k, own in enumerate(family)], "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(docs, shingle=3, percent=85))
+    assert [k for k in range(len(group)) if found[k].component_id != group[k]] == []
+
+
 def test_base_scores_are_exact_and_the_model_beats_them(docs, texts, no_docs):
     held = F.col("doc_id") % 6 != 0
     tokens = {k * 3: [*(x.lower() for x in words(t)), None] for k, t in enumerate(texts)}
