@@ -7,14 +7,13 @@ term alone and picks the term that comes first under its weight (Ioffe's
 method). Two texts pick the same with the probability of their generalised
 Jaccard similarity, the sum of the lesser over that of the greater weights, so
 the share of equal samples estimates it, with a standard error of at most 0.0625
-for 64 samples. Terms are hashed to 65,536 places; texts of many thousand words
-look slightly more alike than they are.
+for 64 samples. The draws are made from the term's 64-bit hash when they are
+needed, so different terms stay apart in texts of any length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +23,41 @@ from pyspark.sql import functions as F
 from shelfwise.llm.words import Slice, mix, slices, windows
 
 SAMPLES = 64
-PLACE_BITS = 16
+KEYS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+BLOCK = 128
 
+#: Quantiles of the Gamma(2, 1) distribution in the middle of 65,536 equal shares.
+GRID = np.linspace(0, 20, 1 << 18)
+GAMMA = np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), 1 - (1 + GRID) * np.exp(-GRID), GRID).astype(np.float32)
 
-@cache
-def draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every term and sample: r and log c, with r and c from Gamma(2, 1),
-    the uniform b, and the sampling key of a term that occurs once."""
-    rng = np.random.Generator(np.random.Philox(2024))
-    u = rng.random((5, 1 << PLACE_BITS, SAMPLES), dtype=np.float32) * np.float32(0.999999) + np.float32(5e-7)
-    r, c, b = -np.log(u[0] * u[1]), np.log(-np.log(u[2] * u[3])), u[4]
-    return r, c, b, c + r * b - r
+
+def draws(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every sample and term: r and log c, with r and c from Gamma(2, 1),
+    and the uniform b, each from bits of its own of the term's hash."""
+    bits = terms * KEYS[:, None]
+    bits ^= bits >> np.uint64(32)
+    bits *= KEYS[0]
+    bits ^= bits >> np.uint64(32)
+    parts = bits.view(np.uint16).reshape(SAMPLES, len(terms), 4)
+    u, v, b = ((parts[..., k] + np.float32(0.5)) * np.float32(1 / (1 << 16)) for k in range(3))
+    return GAMMA.take(parts[..., 3]), np.log(-np.log(u * v)), b
 
 
 def fingerprint(hashes: np.ndarray) -> np.ndarray:
     """One text's samples as 16-bit codes; zeros for a text without words."""
     if len(hashes) == 0:
         return np.zeros(SAMPLES, np.uint16)
-    r, c, b, once = draws()
-    terms, weights = np.unique(windows(hashes, min(2, len(hashes))) >> np.uint64(64 - PLACE_BITS), return_counts=True)
-    single = terms[weights == 1].astype(np.int64)
+    terms, weights = np.unique(windows(hashes, min(2, len(hashes))), return_counts=True)
     least = np.full(SAMPLES, np.inf, np.float32)
-    for k in range(0, len(single), 1024):
-        least = np.minimum(least, once[single[k:k + 1024]].min(axis=0))
-    more, logs = terms[weights > 1].astype(np.int64), np.log(weights[weights > 1]).astype(np.float32)[:, None]
-    for k in range(0, len(more), 1024):
-        own = more[k:k + 1024]
-        step = np.floor(logs[k:k + 1024] / r[own] + b[own])
-        least = np.minimum(least, (c[own] - r[own] * (step - b[own] + 1)).min(axis=0))
+    single = terms[weights == 1]
+    for k in range(0, len(single), BLOCK):
+        r, c, b = draws(single[k:k + BLOCK])
+        least = np.minimum(least, (c - r * (1 - b)).min(axis=1))
+    more, logs = terms[weights > 1], np.log(weights[weights > 1]).astype(np.float32)
+    for k in range(0, len(more), BLOCK):
+        r, c, b = draws(more[k:k + BLOCK])
+        step = np.floor(logs[k:k + BLOCK] / r + b)
+        least = np.minimum(least, (c - r * (step + (1 - b))).min(axis=1))
     # The least key tells which term was picked, and at which step of its weight.
     return (mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
 

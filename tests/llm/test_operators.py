@@ -229,13 +229,21 @@ def test_fingerprints_estimate_generalised_jaccard(docs, texts, no_docs):
         assert found[k].n_chars == len(text)
         assert found[k].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         pairs = [Counter(zip(w, w[1:])) if len(w) > 1 else Counter(w) for w in ([x.lower() for x in words(t)] for t in (text, edited))]
-        if pairs[0] and len(text) < 50_000:
+        if pairs[0]:
             errors.append(found[k].near_edited - (pairs[0] & pairs[1]).total() / (pairs[0] | pairs[1]).total())
     assert abs(np.mean(errors)) < 0.04 and np.std(errors) < 0.1
     assert found[5 * 3].fingerprint == found[6 * 3].fingerprint
     assert fingerprints.compare_edits(no_docs).count() == 0
 
 
+def test_long_texts_without_common_words_do_not_look_alike():
+    one, two = (" ".join(f"{x}{k}" for k in range(100_000)) for x in "ab")
+    half = " ".join(f"{'a' if k < 50_000 else 'b'}{k}" for k in range(100_000))
+    codes = fingerprints.fingerprints(fingerprints.pa.array([one, two, half]))
+    near = fingerprints.likeness(codes[[0, 0]], codes[[1, 2]])
+    assert near[0] < 0.05 and abs(near[1] - 1 / 3) < 0.2
+
+
 def test_mix_takes_each_budget_exactly(docs, texts, no_docs):
     mix = mixing.mix_sources(docs.drop("size"))
     rows = mix.collect()
