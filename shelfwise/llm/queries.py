@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    fingerprints, language, language_model, licenses, mixing, near_duplicates, packing, quality, toxicity, warc,
+    benchmark_overlap, fingerprints, language, language_model, lexical_search, licenses, mixing, near_duplicates, packing,
+    quality, source_divergence, toxicity, warc,
 )
 from shelfwise.session import fresh_shared_folder
 
@@ -91,3 +92,20 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document, by three-word shingles that
     overlap by 85 percent."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's vocabulary departs from the others of its language."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items."""
+    found = benchmark_overlap.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
