@@ -10,7 +10,8 @@ from shelfwise.plans import quality as Q
 from shelfwise.plans.marts import sales_performance
 from shelfwise.plans.silver import silver_products
 from shelfwise.plans.summary import store_daily_summary
-from shelfwise.sources.feeds import PRODUCTS, TRANSACTIONS, read_feed
+from shelfwise.sources.csv import rejected_values
+from shelfwise.sources.feeds import CSV_RECORDS, PRODUCTS, TRANSACTIONS, read_feed
 
 
 def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +95,8 @@ def priced_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repair_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog prices recovered from currency text or flipped signs."""
     return P.repair_prices(read_feed(spark, folder, PRODUCTS))
+
+
+def csv_rejected_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values in the CSV landing files that the typed load loses."""
+    return rejected_values(read_feed(spark, folder, CSV_RECORDS))

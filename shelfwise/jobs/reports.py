@@ -1,7 +1,7 @@
 """Report jobs: each reads the raw feeds of a folder and returns one report.
 
-Nothing is stored; each report is one lazy plan from the feeds, so Catalyst
-prunes every scan to the columns the report uses.
+Each report is one lazy plan from the feeds, so Catalyst prunes every scan to
+the columns the report uses. Only the daily product summaries are stored.
 """
 
 from __future__ import annotations
@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs import layers
+from shelfwise.plans import demand as D
 from shelfwise.plans import estimates as E
 from shelfwise.plans import reports as R
+from shelfwise.plans import sketches as H
 from shelfwise.plans import stock as K
+from shelfwise.plans.transfers import stock_transfer_plan as plan_transfers
+from shelfwise.sources.tables import replace_table
+
+PRODUCT_SKETCHES = "sales.daily_product_sketches"
 
 
 def region_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +118,31 @@ def stockout_lost_sales(spark: SparkSession, folder: str) -> DataFrame:
 def store_opening_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store-day by the store's opening year and type."""
     return R.store_opening_cohorts(layers.sales_mart(spark, folder), layers.bronze(spark, folder).stores)
+
+
+def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by region, store type and week with all subtotals."""
+    return R.sales_subtotals(layers.sales_mart(spark, folder))
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers that fill shortfalls from surplus within each region."""
+    b = layers.bronze(spark, folder)
+    return plan_transfers(b.inventory, b.stores)
+
+
+def store_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's units over the last two weeks, forecast and actual."""
+    return D.store_demand_forecast(layers.silver(spark, folder).transactions)
+
+
+def store_sales_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each store's sales kept their level."""
+    return D.store_sales_shifts(layers.silver(spark, folder).transactions)
+
+
+def approx_products_sold_28d(spark: SparkSession, folder: str) -> DataFrame:
+    """Different products each store sold in four weeks, from daily summaries
+    that are stored as ``sales.daily_product_sketches``."""
+    replace_table(H.daily_product_sketches(layers.silver(spark, folder).transactions), PRODUCT_SKETCHES, keep_schema=False)
+    return H.trailing_products(spark.table(PRODUCT_SKETCHES))

@@ -237,3 +237,22 @@ def store_opening_cohorts(sales_mart: DataFrame, stores: DataFrame) -> DataFrame
     return totals.select(
         "*", ratio_half_away(F.col("transactions").cast("decimal(18,0)"), days).alias("transactions_per_store_day"),
         ratio_half_away(F.col("revenue"), days).alias("revenue_per_store_day"))
+
+
+def sales_subtotals(mart: DataFrame) -> DataFrame:
+    """Sales by region, store type and week with all subtotals and the grand total.
+
+    A row's all_regions, all_store_types and all_weeks tell which of the three it
+    sums over; a NULL in a column that it doesn't sum over is a value of its own.
+    Stores are counted where they sold something.
+    """
+    seller = F.when(F.col("transaction_count") > 0, F.col("store_id"))
+    sold = mart.select("region", "store_type", week_start("summary_date").alias("week_start"), seller.alias("seller"),
+                       "transaction_count", "total_units_sold", "total_revenue")
+    transactions, revenue = F.sum("transaction_count"), F.sum("total_revenue")
+    flags = {"all_regions": "region", "all_store_types": "store_type", "all_weeks": "week_start"}
+    return sold.cube("region", "store_type", "week_start").agg(
+        *[(F.grouping(column) == 1).alias(flag) for flag, column in flags.items()],
+        F.count_distinct("seller").alias("selling_stores"), transactions.cast("bigint").alias("transactions"),
+        F.sum("total_units_sold").cast("bigint").alias("units"), revenue.cast(WIDE_MONEY).alias("revenue"),
+        ratio_half_away(revenue.cast(WIDE_MONEY), transactions.cast("decimal(18,0)")).alias("avg_revenue_per_transaction"))

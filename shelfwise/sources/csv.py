@@ -7,10 +7,13 @@ typed; what does not fit its type becomes NULL and never stops a load.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.money import MONEY
 from shelfwise.sources.lineage import INGESTED_AT, SOURCE_FILE, load_time
@@ -34,6 +37,49 @@ FORMS = {
     "date": r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z",
 }
 
+#: A field in quotes, up to the line's end if they are never closed, or a plain one.
+FIELD = re.compile(r'(?:^|,)(?:"([^"]*(?:""[^"]*)*)(?:"(?=,|\Z)|\Z)|([^,]*))')
+
+
+def fields_of(record: str) -> list[str]:
+    """All fields of a line, however many and however long."""
+    return [found[1].replace('""', '"') if found[1] is not None else found[2] for found in FIELD.finditer(record)]
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def every_field(records: pa.Array) -> pa.Array:
+    """The fields of each line as written, surplus ones included."""
+    return pa.array([fields_of(record) if record is not None else None for record in records.to_pylist()], pa.list_(pa.string()))
+
+
+def rejected_values(records: DataFrame) -> DataFrame:
+    """Every value of CSV landing lines (record_id, feed, source_file, line_no,
+    record) that the typed load loses: record_id, field_no from 1, source_file,
+    line_no, column_name, raw_text and problem.
+
+    ``unreadable`` text does not fit its column, ``missing`` fields lie behind the
+    line's end and ``surplus`` ones behind the feed's last column. An empty field
+    within the line is no problem. Header lines are left out.
+    """
+    lines = records.filter(F.col("line_no") > 1).withColumn("fields", every_field("record"))
+    surplus = F.lit("surplus")
+
+    def problems(columns: dict[str, str]) -> Column:
+        known = []
+        for k, (name, kind) in enumerate(columns.items()):
+            text = F.nullif(F.get("fields", F.lit(k)), F.lit(""))
+            problem = F.when(F.size("fields") <= k, "missing").when(text.isNotNull() & typed_text(text, kind).isNull(), "unreadable")
+            known.append(F.struct(F.lit(k + 1).alias("field_no"), F.lit(name).alias("column_name"), text.alias("raw_text"),
+                                  problem.alias("problem")))
+        behind = F.slice("fields", len(columns) + 1, F.greatest(F.size("fields") - len(columns), F.lit(0)))
+        return F.concat(F.array(*known), F.transform(behind, lambda text, k: F.struct(
+            (k + len(columns) + 1).alias("field_no"), F.lit(None).cast("string").alias("column_name"),
+            F.nullif(text, F.lit("")).alias("raw_text"), surplus.alias("problem"))))
+
+    found = F.coalesce(*[F.when(F.col("feed") == feed, problems(columns)) for feed, columns in FEEDS.items()])
+    return (lines.select("record_id", "source_file", "line_no", F.inline(found)).filter(F.col("problem").isNotNull())
+            .select("record_id", "field_no", "source_file", "line_no", "column_name", "raw_text", "problem"))
+
 
 def split_records(records: DataFrame, feed: str) -> DataFrame:
     """The fields of each line (record, source_file) as text; empty and missing
@@ -45,9 +91,14 @@ def split_records(records: DataFrame, feed: str) -> DataFrame:
 
 def typed_field(name: str, kind: str) -> Column:
     """A text field as ``kind``; NULL unless written in that type's plain form."""
+    return typed_text(F.col(name), kind).alias(name)
+
+
+def typed_text(text: Column, kind: str) -> Column:
+    """Text as ``kind``; NULL unless written in that type's plain form."""
     if kind == "string":
-        return F.col(name)
-    return F.when(F.col(name).rlike(FORMS[kind]), F.regexp_extract(name, FORMS[kind], 1)).try_cast(kind).alias(name)
+        return text
+    return F.when(text.rlike(FORMS[kind]), F.regexp_extract(text, FORMS[kind], 1)).try_cast(kind)
 
 
 def type_csv(fields: DataFrame, feed: str, ingested_at: datetime | None = None) -> DataFrame:

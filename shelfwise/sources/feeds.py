@@ -1,7 +1,8 @@
 """Readers of the four raw landing feeds.
 
 The feeds arrive as one Parquet table each under a data folder:
-``stores``, ``products``, ``pos_transactions`` and ``inventory_snapshots``.
+``stores``, ``products``, ``pos_transactions`` and ``inventory_snapshots``. Beside them lie ``product_resends``, catalog rows sent
+again later, and ``csv_landing_records``, the lines of CSV landing files.
 Reading is lazy; Catalyst prunes columns and pushes filters into the scan of
 whatever each downstream plan uses.
 """
@@ -16,6 +17,8 @@ STORES = "stores"
 PRODUCTS = "products"
 TRANSACTIONS = "pos_transactions"
 INVENTORY = "inventory_snapshots"
+RESENDS = "product_resends"
+CSV_RECORDS = "csv_landing_records"
 
 FEED_TABLES = (STORES, PRODUCTS, TRANSACTIONS, INVENTORY)
 
