@@ -1,78 +1,73 @@
 """Incremental jobs: apply newly landed files instead of rebuilding.
 
-Both jobs keep their state under one root folder in shared storage:
+Both jobs keep their state under one root folder in shared storage, in the
+warehouse, as it is kept data and not scratch:
 
-- ``applied/run=<n>``: the landing files run ``n`` applied (its commit);
-- the stored result, written so a stopped run can be redone safely.
-
-That folder lies in the warehouse, as it is kept data and not scratch.
+- ``applied/run=<n>``: the landing files run ``n`` applied;
+- tables by block (see ``shelfwise.sources.blocks``): cleaned sale lines by
+  range of transaction id, store-day totals by month.
 
 A run reads the landed rows it is given, keeps the rows of files no finished
-run has applied, and applies only those.
+run has applied, and reads and writes only the blocks these fall in.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import bronze as B
 from shelfwise.plans import incremental as I
 from shelfwise.plans import silver as S
-from shelfwise.plans.summary import SUMMARY_COLUMNS, store_daily_summary
+from shelfwise.plans.summary import align_store_days, known
 from shelfwise.session import state_folder
-from shelfwise.sources.feeds import read_feeds
-from shelfwise.sources.runlog import (
-    LOG_SCHEMA,
-    applied_log,
-    last_fingerprint,
-    last_run,
-    record_run,
-    unapplied,
+from shelfwise.sources.blocks import (
+    BLOCK, block_names, list_blocks, listed_blocks, read_blocks, write_blocks,
 )
+from shelfwise.sources.feeds import read_feeds
+from shelfwise.sources.runlog import LOG_SCHEMA, applied_log, last_run, record_run, unapplied
+from shelfwise.sources.tables import publish_view
 
 log = logging.getLogger(__name__)
 
 SILVER_COLUMNS = [*B.TRANSACTION_COLUMNS, *B.LINEAGE_COLUMNS]
+STORE_COLUMNS = ["store_id", "store_name", "region", "store_type"]
 DEFAULT_BLOCK_SIZE = 1_000_000
+LINES, SNAPSHOTS, SALES_DAYS, STOCK_DAYS, CATALOG, STORES = (
+    "lines", "snapshots", "sales_days", "stock_days", "catalog", "stores")
+WHOLE = "all"
+MERGED_VIEW = "merged_transactions"
+SUMMARY_VIEW = "stored_store_daily_summary"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _files(rows: DataFrame, feed: str, fingerprint: str = "") -> DataFrame:
-    return rows.select("source_file").distinct().select(
-        "source_file", F.lit(feed).alias("feed"), F.lit(fingerprint).alias("fingerprint"))
+def _files(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.select("source_file").distinct().select("source_file", F.lit(feed).alias("feed"))
 
 
 # Cleaned sale lines, merged by transaction id.
 
-def stored_transactions(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored cleaned sale lines, with their hidden merge columns; None
-    before the first finished run.
+def merge_lines(spark: SparkSession, root: str, previous: int, new: DataFrame,
+                block_size: int) -> tuple[DataFrame | None, DataFrame, list[str]]:
+    """Rebuild the id blocks that new bronze lines fall in, as a new part.
 
-    Each run leaves the id blocks it rebuilt in a part of its own. A block's
-    rows are those of the last finished run that rebuilt it; parts the log does
-    not name belong to stopped runs and are never read.
+    Returns these blocks' lines as they were after run ``previous``, the list of
+    the rebuilt blocks, and their names.
     """
-    finished = applied_log(spark, root).select("run", F.col("fingerprint").alias("part")).distinct()
-    parts = [r["part"] for r in finished.select("part").distinct().collect()]
-    if not parts:
-        return None
-    blocks = spark.read.option("basePath", f"{root}/blocks").parquet(*[f"{root}/blocks/part={p}" for p in parts])
-    holders = blocks.join(finished, "part").groupBy(I.BLOCK).agg(F.max_by("part", "run").alias("part"))
-    lines = spark.read.option("basePath", f"{root}/lines").parquet(*[f"{root}/lines/part={p}" for p in parts])
-    return lines.withColumn(I.BLOCK, F.col(I.BLOCK).cast("bigint")).join(
-        holders, ["part", I.BLOCK], "left_semi").drop("part")
+    touched = block_names(new.select(I.id_block(block_size).alias(BLOCK)))
+    before = read_blocks(spark, root, previous, LINES, touched)
+    merged = I.merge_transactions(before, new).withColumn(BLOCK, I.id_block(block_size))
+    return before, write_blocks(merged, root, LINES), touched
+
+
+def stored_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The stored cleaned sale lines as of the last finished run."""
+    lines = read_blocks(spark, root, last_run(spark, root), LINES)
+    if lines is None:
+        raise RuntimeError(f"no stored transactions under {root}")
+    return lines.select(*SILVER_COLUMNS)
 
 
 def upsert_transactions(spark: SparkSession, landed: DataFrame, root: str,
@@ -80,141 +75,170 @@ def upsert_transactions(spark: SparkSession, landed: DataFrame, root: str,
                         ingested_at: datetime | None = None) -> DataFrame:
     """Merge the rows of not-yet-merged landing files into the stored table.
 
-    Only the id blocks the new lines fall in are rebuilt. They go to a new part
-    beside the stored ones, one file per block, and count once the run log,
-    written last, names that part: a run stopped at any point changes nothing,
-    and the next run merges its files again. Returns the stored table's cleaned
+    Only the id blocks the new lines fall in are read and rebuilt. They count
+    once the run log is written: a run stopped at any point changes nothing, and
+    the next run merges its files again. Returns the stored table's cleaned
     columns.
     """
-    run = last_run(spark, root) + 1
-    part = f"p{uuid.uuid4().hex}"
+    previous = last_run(spark, root)
     new_raw = unapplied(landed, applied_log(spark, root), "transactions")
-    files = _files(new_raw, "transactions", part).checkpoint(eager=True)
-    if files.isEmpty():
-        return _silver_view(spark, root)
-    write_merged_blocks(spark, new_raw, root, part, block_size, ingested_at)
-    record_run(spark, root, run, files)
-    log.info("merge run %d applied %d files", run, files.count())
-    return _silver_view(spark, root)
-
-
-def write_merged_blocks(spark: SparkSession, new_raw: DataFrame, root: str, part: str, block_size: int,
-                        ingested_at: datetime | None = None) -> None:
-    """Write the id blocks that new rows touch, merged with their stored rows."""
-    new = B.type_transactions(new_raw, ingested_at or datetime.now(timezone.utc))
-    touched = f"{root}/blocks/part={part}"
-    new.select(I.id_block(block_size).alias(I.BLOCK)).distinct().write.parquet(touched)
-    stored = stored_transactions(spark, root)
-    if stored is None:
-        stored = spark.createDataFrame([], new.schema).withColumn(I.RAW_QUANTITY, F.col("quantity"))
-    else:
-        stored = stored.join(spark.read.parquet(touched), I.BLOCK, "left_semi")
-    merged = I.merge_transactions(stored, new, block_size)
-    merged.repartition(I.BLOCK).write.partitionBy(I.BLOCK).parquet(f"{root}/lines/part={part}")
-
-
-def _silver_view(spark: SparkSession, root: str) -> DataFrame:
-    stored = stored_transactions(spark, root)
-    if stored is None:
-        raise RuntimeError(f"no stored transactions under {root}")
-    return stored.select(*SILVER_COLUMNS)
+    files = _files(new_raw, "transactions").checkpoint(eager=True)
+    if not files.isEmpty():
+        new = B.type_transactions(new_raw, ingested_at or datetime.now(timezone.utc))
+        _, written, touched = merge_lines(spark, root, previous, new, block_size)
+        list_blocks(spark, root, previous + 1, previous, [written], {LINES: touched})
+        record_run(spark, root, previous + 1, files)
+        log.info("merge run %d applied %d files to %d blocks", previous + 1, files.count(), len(touched))
+    return stored_transactions(spark, root)
 
 
 def incremental_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landing file of the folder's sale lines that no earlier run
-    merged into the stored cleaned table kept for that folder."""
+    merged into the stored cleaned table kept for that folder, and show it as
+    the session view ``merged_transactions``."""
     root = state_folder(spark, "transactions_upsert", folder)
-    return upsert_transactions(spark, read_feeds(spark, folder).transactions, root)
+    return publish_view(upsert_transactions(spark, read_feeds(spark, folder).transactions, root), MERGED_VIEW)
 
 
-# Store-day summary, refreshed for touched store-days.
+# Store-day summary, refreshed where its rows change.
 
-def dimension_fingerprint(stores: DataFrame, products: DataFrame) -> str:
-    """A content hash of the store list and catalog (one small scalar); a
-    change makes the next run recompute every summary row."""
-    def digest(df: DataFrame) -> F.Column:
-        return F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0))
+def apply_rows(spark: SparkSession, root: str, run: int, previous: int, new_tx: DataFrame, new_inv: DataFrame,
+               raw_stores: DataFrame, raw_products: DataFrame, at, block_size: int = DEFAULT_BLOCK_SIZE) -> None:
+    """Bring the totals after run ``previous`` up to date with new raw rows and the
+    given catalog and store list, as run ``run``.
+
+    A store-day changes by its new, displaced and corrected lines, its new
+    snapshots, and the stored facts of products that the catalog gained or lost;
+    the latter are looked up only if there are such products. Redoing a run
+    number gives the same state.
+    """
+    catalog = S.silver_products(B.type_products(raw_products, at)).select("product_id").distinct()
+    stores = S.silver_stores(B.type_stores(raw_stores, at)).select(*STORE_COLUMNS)
+    written, touched = [], {}
+
+    before, lines, touched[LINES] = merge_lines(spark, root, previous, B.type_transactions(new_tx, at), block_size)
+    written.append(lines)
+    parts = [f"{root}/{LINES}/part={row.part}/{BLOCK}={row.block}" for row in lines.collect()]
+    sales = [I.signed_sales(known(spark.read.parquet(*parts), catalog))] if parts else []
+    if before is not None:
+        sales.append(I.signed_sales(known(before, catalog), -1))
+
+    snapshots = S.silver_inventory(B.type_inventory(new_inv, at))
+    written.append(write_blocks(snapshots.withColumn(BLOCK, F.lit(f"run{run}")), root, SNAPSHOTS))
+    touched[SNAPSHOTS] = [f"run{run}"]
+    stock = [I.signed_stock(known(snapshots, catalog))]
+
+    held = read_blocks(spark, root, previous, CATALOG)
+    changed = I.changed_products(catalog.limit(0) if held is None else held, catalog).checkpoint(eager=True)
+    if not changed.isEmpty():
+        replace_whole(catalog, root, CATALOG, written, touched)
+        old_sales, old_stock = catalog_differences(spark, root, previous, changed)
+        sales, stock = sales + old_sales, stock + old_stock
+    held = read_blocks(spark, root, previous, STORES)
+    if held is None or not same_rows(held, stores):
+        replace_whole(stores, root, STORES, written, touched)
+
+    for table, parts, measures in ((SALES_DAYS, sales, I.SALES), (STOCK_DAYS, stock, I.STOCK)):
+        if parts:
+            add_differences(spark, root, previous, table, parts, measures, written, touched)
+    list_blocks(spark, root, run, previous, written, touched)
+
+
+def catalog_differences(spark: SparkSession, root: str, run: int, changed: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """What the stored sales and stock of ``changed`` products (product_id, sign)
+    add to each store-day or take away from it."""
+    lines, snapshots = (read_blocks(spark, root, run, table) for table in (LINES, SNAPSHOTS))
+    sign = F.col("sign")
+    return ([] if lines is None else [I.signed_sales(I.of_changed_products(lines, changed), sign)],
+            [] if snapshots is None else [I.signed_stock(I.of_changed_products(snapshots, changed), sign)])
+
+
+def add_differences(spark: SparkSession, root: str, previous: int, table: str, parts: list[DataFrame], measures: list[str],
+                    written: list[DataFrame], touched: dict[str, list[str]]) -> None:
+    """Add ``parts`` to the stored totals of the months they fall in."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    new = I.differences(rows, measures).checkpoint(eager=True)
+    months = block_names(new.select(I.month_block().alias(BLOCK)))
+    stored = read_blocks(spark, root, previous, table, months)
+    both = new if stored is None else stored.unionByName(new)
+    totals = I.total(both, measures).filter(F.col(I.BEHIND) != 0)
+    written.append(write_blocks(totals.withColumn(BLOCK, I.month_block()), root, table))
+    touched[table] = months
+
+
+def same_rows(one: DataFrame, two: DataFrame) -> bool:
+    return one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
+
+
+def replace_whole(rows: DataFrame, root: str, table: str, written: list[DataFrame], touched: dict[str, list[str]]) -> None:
+    """Store a small table as a single block."""
+    written.append(write_blocks(rows.withColumn(BLOCK, F.lit(WHOLE)), root, table))
+    touched[table] = [WHOLE]
 
-    row = stores.agg(digest(stores).alias("s"), F.count(F.lit(1)).alias("n")).first()
-    row2 = products.agg(digest(products).alias("p"), F.count(F.lit(1)).alias("n")).first()
-    return f"{row['s']}:{row['n']}:{row2['p']}:{row2['n']}"
+
+def summary_as_of(spark: SparkSession, root: str, run: int) -> DataFrame:
+    """The store-day summary after ``run``: the stored totals of sales and of stock
+    side by side, with the store list's attributes."""
+    stores = read_blocks(spark, root, run, STORES)
+    if stores is None:
+        if listed_blocks(spark, root, run).isEmpty():
+            raise RuntimeError(f"no finished run under {root}")
+        stores = spark.createDataFrame([], "store_id long, store_name string, region string, store_type string")
+    sales, stock = (totals_as_of(spark, root, run, table, measures)
+                    for table, measures in ((SALES_DAYS, I.SALES), (STOCK_DAYS, I.STOCK)))
+    return align_store_days(sales.drop(I.BEHIND), stock.drop(I.BEHIND), stores)
+
+
+def totals_as_of(spark: SparkSession, root: str, run: int, table: str, measures: list[str]) -> DataFrame:
+    held = read_blocks(spark, root, run, table)
+    if held is not None:
+        return held.select(*I.KEY, *measures)
+    kinds = ", ".join(f"{m} {'decimal(18,2)' if m == 'total_revenue' else 'bigint'}" for m in measures)
+    return spark.createDataFrame([], f"store_id bigint, summary_date date, {kinds}")
 
 
 def refresh_summary(spark: SparkSession, root: str, landed_transactions: DataFrame,
                     landed_inventory: DataFrame, raw_stores: DataFrame, raw_products: DataFrame,
-                    ingested_at: datetime | None = None) -> DataFrame:
-    """Apply not-yet-applied sale and snapshot files to the stored summary.
+                    ingested_at: datetime | None = None, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Apply not-yet-applied sale and snapshot files, and changes of the catalog and
+    store list, to the stored summary; returns it.
 
-    New rows are kept under ``rows/<feed>/run=<n>``; the touched store-days
-    are recomputed from the rows of all applied runs and the stored summary
-    of the last run is copied with those rows replaced into
-    ``summary/run=<n>``. Recording the applied files commits the run.
+    Recording the applied files commits the run, so a stopped run is redone from
+    the same state.
     """
     at = ingested_at or datetime.now(timezone.utc)
     logged = applied_log(spark, root)
     previous = last_run(spark, root)
-    run = previous + 1
     new_tx = unapplied(landed_transactions, logged, "transactions")
     new_inv = unapplied(landed_inventory, logged, "inventory")
-    fingerprint = dimension_fingerprint(raw_stores, raw_products)
-    dims_changed = previous > 0 and fingerprint != last_fingerprint(logged)
-    files = _files(new_tx, "transactions", fingerprint).unionByName(
-        _files(new_inv, "inventory", fingerprint)).checkpoint(eager=True)
-    if files.isEmpty() and not dims_changed:
-        return stored_summary(spark, root)
-
-    apply_summary_rows(spark, root, run, previous, new_tx, new_inv, raw_stores, raw_products, at,
-                       full=previous == 0 or dims_changed)
-    marker = spark.createDataFrame([(None, "dimensions", fingerprint)], LOG_SCHEMA)
-    record_run(spark, root, run, files.unionByName(marker))
+    files = _files(new_tx, "transactions").unionByName(_files(new_inv, "inventory")).checkpoint(eager=True)
+    if previous == 0 or not files.isEmpty() or dimensions_changed(spark, root, previous, raw_stores, raw_products):
+        apply_rows(spark, root, previous + 1, previous, new_tx, new_inv, raw_stores, raw_products, at, block_size)
+        marker = spark.createDataFrame([(None, "dimensions")], LOG_SCHEMA)
+        record_run(spark, root, previous + 1, files.unionByName(marker))
     return stored_summary(spark, root)
 
 
-def apply_summary_rows(spark: SparkSession, root: str, run: int, previous: int,
-                       new_tx: DataFrame, new_inv: DataFrame, raw_stores: DataFrame,
-                       raw_products: DataFrame, at, full: bool) -> None:
-    """Store run ``run``'s new raw rows typed, and the summary after it.
-
-    ``full`` recomputes every store-day from all stored rows; otherwise only
-    the touched store-days are recomputed and the summary of run
-    ``previous`` is copied with them replaced. Rewriting the same run number
-    overwrites, so a stopped run can simply be redone.
-    """
-    B.type_transactions(new_tx, at).write.mode("overwrite").parquet(f"{root}/rows/transactions/run={run}")
-    B.type_inventory(new_inv, at).write.mode("overwrite").parquet(f"{root}/rows/inventory/run={run}")
-    all_tx = spark.read.parquet(f"{root}/rows/transactions").filter(F.col("run") <= run).drop("run")
-    all_inv = spark.read.parquet(f"{root}/rows/inventory").filter(F.col("run") <= run).drop("run")
-    stores = S.silver_stores(B.type_stores(raw_stores, at))
-    products = S.silver_products(B.type_products(raw_products, at))
-    if full:
-        summary = store_daily_summary(S.SilverTables(
-            stores, products, S.silver_transactions(all_tx), S.silver_inventory(all_inv)))
-    else:
-        new_tx_rows = spark.read.parquet(f"{root}/rows/transactions/run={run}")
-        new_inv_rows = spark.read.parquet(f"{root}/rows/inventory/run={run}")
-        touched = I.touched_store_days(new_tx_rows, new_inv_rows, all_tx).checkpoint(eager=True)
-        recomputed = I.recompute_store_days(touched, all_tx, all_inv, stores, products)
-        old = spark.read.parquet(f"{root}/summary/run={previous}")
-        summary = I.replace_store_days(old, touched, recomputed)
-    summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{root}/summary/run={run}")
-
-
-def summary_as_of(spark: SparkSession, root: str, run: int) -> DataFrame:
-    return spark.read.parquet(f"{root}/summary/run={run}")
+def dimensions_changed(spark: SparkSession, root: str, run: int, raw_stores: DataFrame, raw_products: DataFrame) -> bool:
+    """Whether other products are known or store attributes differ since ``run``."""
+    catalog, stores = read_blocks(spark, root, run, CATALOG), read_blocks(spark, root, run, STORES)
+    products = S.silver_products(B.type_products(raw_products)).select("product_id").distinct()
+    listed = S.silver_stores(B.type_stores(raw_stores)).select(*STORE_COLUMNS)
+    return (not I.changed_products(products.limit(0) if catalog is None else catalog, products).isEmpty()
+            or not same_rows(listed.limit(0) if stores is None else stores, listed))
 
 
 def stored_summary(spark: SparkSession, root: str) -> DataFrame:
     """The stored summary as of the last finished run."""
-    run = last_run(spark, root)
-    if run == 0:
-        raise RuntimeError(f"no finished run under {root}")
-    return spark.read.parquet(f"{root}/summary/run={run}")
+    return summary_as_of(spark, root, last_run(spark, root))
 
 
 def incremental_store_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every sale and snapshot file of the folder that no earlier run
-    applied to the stored summary kept for that folder."""
+    applied to the stored summary kept for that folder, and show it as the
+    session view ``stored_store_daily_summary``."""
     root = state_folder(spark, "store_daily_summary", folder)
     raw = read_feeds(spark, folder)
-    return refresh_summary(spark, root, raw.transactions, raw.inventory, raw.stores, raw.products)
-
+    return publish_view(refresh_summary(spark, root, raw.transactions, raw.inventory, raw.stores, raw.products), SUMMARY_VIEW)

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "source_file string, feed string, fingerprint string"
+LOG_SCHEMA = "source_file string, feed string"
 
 
 def applied_log(spark: SparkSession, root: str) -> DataFrame:
@@ -37,13 +37,8 @@ def unapplied(landed: DataFrame, log: DataFrame, feed: str) -> DataFrame:
 
 
 def record_run(spark: SparkSession, root: str, run: int, files: DataFrame) -> None:
-    """Commit run ``run``: store its (source_file, feed, fingerprint) rows."""
-    files.select("source_file", "feed", "fingerprint").distinct().coalesce(1).write.mode(
+    """Commit run ``run``: store its (source_file, feed) rows."""
+    files.select("source_file", "feed").distinct().coalesce(1).write.mode(
         "overwrite"
     ).parquet(f"{root}/applied/run={run}")
 
-
-def last_fingerprint(log: DataFrame) -> str | None:
-    """The dimension fingerprint recorded by the last run (one small scalar)."""
-    row = log.orderBy(F.col("run").desc()).select("fingerprint").first()
-    return row[0] if row else None

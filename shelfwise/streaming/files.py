@@ -51,6 +51,6 @@ def earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame
     return stored.filter(F.col("batch") < batch_id).drop("batch")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, *partitions: str) -> None:
     """Write one micro-batch's output; a replay of the batch overwrites it."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(batch_folder(root, batch_id))

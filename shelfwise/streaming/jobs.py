@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.rows import null_count
-from shelfwise.jobs.incremental import apply_summary_rows, summary_as_of
+from shelfwise.jobs.incremental import DEFAULT_BLOCK_SIZE, apply_rows, summary_as_of
 from shelfwise.operators.cleaning import impute_ratio
 from shelfwise.operators.dedup import keep_first_per_key
 from shelfwise.operators.integrity import matched_flag
 from shelfwise.plans import bronze as B
+from shelfwise.plans.incremental import id_block
 from shelfwise.plans.silver import silver_products
+from shelfwise.sources.blocks import BLOCK, block_names, last_listed_run
 from shelfwise.sources.tables import ensure_namespace, table_exists, table_location
 from shelfwise.streaming.files import earlier_batches, file_order, write_batch
 
@@ -68,44 +70,43 @@ def _first_copies(lines: DataFrame) -> DataFrame:
     return keep_first_per_key(lines, ["transaction_id"], order)
 
 
-def _not_seen(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Lines whose transaction id no earlier batch kept.
+def new_lines(lines: DataFrame, batch_id: int, output: str, block_size: int) -> DataFrame:
+    """The lines whose transaction id no earlier batch kept, with their id block.
 
-    Only the id range of this batch is read from earlier output; ids grow
-    with the business date, so Parquet statistics skip most earlier files.
+    Kept lines lie in folders by id block, so a late line looks through the block
+    of its own id and not through the ids between it and the newest.
     """
+    lines = lines.withColumn(BLOCK, id_block(block_size))
+    earlier = earlier_batches(lines.sparkSession, output, batch_id)
     if earlier is None:
         return lines
-    bounds = lines.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    seen = earlier.select("transaction_id").filter(
-        F.col("transaction_id").between(bounds[0], bounds[1]))
+    seen = earlier.filter(F.col(BLOCK).isin(block_names(lines))).select("transaction_id")
     return lines.join(seen, "transaction_id", "left_anti")
 
 
-def dedup_batch(batch: DataFrame, batch_id: int, output: str) -> None:
+def dedup_batch(batch: DataFrame, batch_id: int, output: str, block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """Emit the lines of one micro-batch whose id no earlier file held."""
-    spark = batch.sparkSession
     typed = batch.select(*B.transaction_values())
     lines = typed.join(file_order(typed).select("source_file", "file_rank"), "source_file")
-    first = _first_copies(lines).select(*LINE_COLUMNS)
-    fresh = _not_seen(first, earlier_batches(spark, output, batch_id))
-    write_batch(fresh, output, batch_id)
+    first = _first_copies(lines).select(*LINE_COLUMNS).persist()
+    write_batch(new_lines(first, batch_id, output, block_size), output, batch_id, BLOCK)
+    first.unpersist()
 
 
 def start_dedup(raw: DataFrame, output: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True, block_size: int = DEFAULT_BLOCK_SIZE) -> StreamingQuery:
     """Deduplicate the sale-line stream by transaction id into ``output``."""
-    return _start(raw, checkpoint, lambda df, bid: dedup_batch(df, bid, output), available_now)
+    return _start(raw, checkpoint, lambda df, bid: dedup_batch(df, bid, output, block_size), available_now)
 
 
 def deduplicated_lines(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).drop("batch")
+    return spark.read.parquet(output).drop("batch", BLOCK)
 
 
 # Daily sales with a per-file watermark.
 
 def daily_sales_batch(batch: DataFrame, batch_id: int, state: str, products: DataFrame,
-                      lateness_days: int) -> None:
+                      lateness_days: int, block_size: int = DEFAULT_BLOCK_SIZE) -> None:
     """One micro-batch of the daily-sales stream.
 
     The watermark of a file is the latest business date among earlier files
@@ -132,12 +133,13 @@ def daily_sales_batch(batch: DataFrame, batch_id: int, state: str, products: Dat
         F.max("watermark").alias("watermark"),
         F.count(F.when(F.col("late"), 1)).alias("late_lines"),
     )
-    kept = _first_copies(lines.filter(~F.col("late"))).select(*LINE_COLUMNS)
-    fresh = _not_seen(kept, earlier_batches(spark, f"{state}/lines", batch_id))
+    kept = _first_copies(lines.filter(~F.col("late"))).select(*LINE_COLUMNS).persist()
+    fresh = new_lines(kept, batch_id, f"{state}/lines", block_size)
     filled = impute_ratio(fresh, "quantity", "total_amount", "unit_price")
     counted = matched_flag(filled, products, "product_id", "counted")
-    write_batch(counted, f"{state}/lines", batch_id)
+    write_batch(counted, f"{state}/lines", batch_id, BLOCK)
     write_batch(file_log, f"{state}/files", batch_id)
+    kept.unpersist()
 
 
 def start_daily_sales(raw: DataFrame, raw_products: DataFrame, state: str, checkpoint: str,
@@ -175,13 +177,15 @@ def union_feeds(transactions: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def summary_batch(batch: DataFrame, batch_id: int, state: str, raw_stores: DataFrame,
                   raw_products: DataFrame) -> None:
-    """Apply one micro-batch of both feeds to the stored summary: store its
-    rows, recompute the store-days it touches and replace them."""
+    """Apply one micro-batch of both feeds to the stored summary, as the run after
+    that of the batch before; a replay of the batch replaces its run."""
     spark = batch.sparkSession
-    tx = batch.filter(F.col("feed") == "transactions").select(*B.RAW_COLUMNS["pos_transactions"])
-    inv = batch.filter(F.col("feed") == "inventory").select(*B.RAW_COLUMNS["inventory_snapshots"])
-    apply_summary_rows(spark, state, batch_id + 1, batch_id, tx, inv, raw_stores, raw_products,
-                       F.current_timestamp(), full=batch_id == 0)
+    rows = batch.persist()
+    tx = rows.filter(F.col("feed") == "transactions").select(*B.RAW_COLUMNS["pos_transactions"])
+    inv = rows.filter(F.col("feed") == "inventory").select(*B.RAW_COLUMNS["inventory_snapshots"])
+    apply_rows(spark, state, batch_id + 1, last_listed_run(spark, state, batch_id), tx, inv, raw_stores, raw_products,
+               F.current_timestamp())
+    rows.unpersist()
 
 
 def start_store_daily_summary(transactions: DataFrame, inventory: DataFrame, raw_stores: DataFrame,
@@ -194,9 +198,5 @@ def start_store_daily_summary(transactions: DataFrame, inventory: DataFrame, raw
 
 
 def current_summary(spark: SparkSession, state: str) -> DataFrame:
-    """The summary after the last batch written (a replayed batch rewrites
-    the same folder with the same rows)."""
-    last = spark.read.parquet(f"{state}/summary").agg(F.max("run")).first()[0]
-    if last is None:
-        raise RuntimeError(f"no summary under {state}")
-    return summary_as_of(spark, state, int(last))
+    """The summary after the last finished batch."""
+    return summary_as_of(spark, state, last_listed_run(spark, state))
