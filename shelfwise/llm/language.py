@@ -31,16 +31,25 @@ LETTERS = np.where(NOT_LETTERS, 32, FOLD).astype(np.uint32)
 TABLE = 1 << BITS
 
 
+def subwords(part: Slice) -> tuple[list[np.ndarray], np.ndarray]:
+    """At every byte of a slice the buckets of the subwords of three and four bytes
+    that begin there, and whether they hold a letter. Spaces follow each text."""
+    padded = np.concatenate([LETTERS[part.data], np.full(3, 32, np.uint32)])
+    n, stops = len(part.data), part.offsets[1:]
+    after = [padded[k:n + k].copy() for k in (1, 2, 3)]
+    for k, letters in enumerate(after, 1):
+        for back in range(1, k + 1):
+            letters[stops[stops >= back] - back] = 32
+    three = padded[:n] | after[0] << 8 | after[1] << 16
+    four = three | after[2] << 24
+    return [(grams * np.uint32(factor)) >> np.uint32(32 - BITS)
+            for grams, factor in ((three, 0x9E3779B1), (four, 0x85EBCA77))], three != 0x202020
+
+
 def subword_shares(part: Slice) -> np.ndarray:
     """For each text of a slice, the share of its subwords in each bucket."""
     out = np.zeros((part.rows, TABLE), np.float32)
-    padded = np.concatenate([LETTERS[part.data], np.full(3, 32, np.uint32)])
-    n = len(part.data)
-    three = padded[:n] | padded[1:n + 1] << 8 | padded[2:n + 2] << 16
-    four = three | padded[3:n + 3] << 24
-    known = three != 0x202020
-    buckets = [(grams * np.uint32(factor)) >> np.uint32(32 - BITS)
-               for grams, factor in ((three, 0x9E3779B1), (four, 0x85EBCA77))]
+    buckets, known = subwords(part)
     for row, (a, b) in enumerate(zip(part.offsets[:-1], part.offsets[1:])):
         if b > a:
             own = known[a:b]
@@ -63,8 +72,16 @@ class LanguageModel:
     def logits(self, shares: np.ndarray) -> np.ndarray:
         return (shares @ self.embeddings) @ self.weights + self.bias
 
-    def probabilities(self, shares: np.ndarray) -> np.ndarray:
-        return softmax(self.logits(shares) / self.temperature)
+    def probabilities(self, part: Slice) -> np.ndarray:
+        """The odds of each language for the texts of a slice. Their subwords'
+        embeddings are summed as they come, so many short texts take no more
+        memory than a long one."""
+        buckets, known = subwords(part)
+        found = np.zeros((len(part.data) + 1, DIMENSIONS))
+        np.cumsum((self.embeddings[buckets[0]] + self.embeddings[buckets[1]]) * known[:, None], axis=0, out=found[1:])
+        counts = 2 * part.per_text(known)
+        hidden = (found[part.offsets[1:]] - found[part.offsets[:-1]]) / np.maximum(counts, 1)[:, None]
+        return softmax((hidden @ self.weights + self.bias) / self.temperature)
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -110,9 +127,9 @@ def fit(texts: pa.Array, langs: list[str], epochs: int = 30, rate: float = 20.0,
 
 
 def train_language_model(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Fit on a sample of at most about ``rows`` documents with text and lang;
-    None if there are none."""
-    sample = labelled_sample(labelled.select("doc_id", "text", "lang").filter("lang is not null"), rows)
+    """Fit on a sample of at most about ``rows`` documents with text and lang, in
+    equal numbers for every language that has so many; None if there are none."""
+    sample = labelled_sample(labelled.select("doc_id", "text", "lang").filter("lang is not null"), rows, stratum="lang")
     return fit(sample["text"], sample["lang"].to_pylist()) if sample.num_rows else None
 
 
@@ -120,7 +137,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` with ``language``: a struct of lang, score (0 to 1) and accepted.
 
     A NULL text or one without letters is ``und`` with score 0, as is every
-    text without a model.
+    text without a model. A column ``language`` in ``docs`` is replaced.
     """
     kind = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
                          T.StructField("accepted", T.BooleanType())])
@@ -133,7 +150,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = sent.value
         for batch in texts:
-            odds = [own.probabilities(subword_shares(part)) for part in slices(batch, 1 << 17)]
+            odds = [own.probabilities(part) for part in slices(batch, 1 << 17)]
             odds = np.concatenate(odds or [np.zeros((0, len(own.languages)))])
             score = odds.max(axis=1).astype(np.float64)
             yield pa.StructArray.from_arrays(
