@@ -1,34 +1,27 @@
-"""Find licence notices in documents by their word pairs.
-
-Every line of a document, and the document as a whole, is normalised to
-lower-case letters and digits and compared with the licence templates: the Dice
-coefficient of their sets of word pairs, 2 * shared / (own + template's). A
-template can only reach the least coefficient on texts of a similar size,
-so each is compared only with texts of the sizes it allows.
-Everything runs as Spark SQL expressions.
+"""Find licence texts and notices in documents by their word pairs.
+
+Texts are normalised to lower-case letters and digits, so line breaks and marks
+of a comment do not matter. A passage of a document is compared with a licence
+template by the Dice coefficient of their sets of word pairs, 2 * shared / (own +
+template's). Passages can lie anywhere. One that reaches the least coefficient
+must hold some of the template's rarest pairs, so only these anchors are looked
+up; each tells where in the document the template would begin. A passage that
+the document's end leaves too short is left out before it is compared.
+A passage thus begins where one of its anchors stands in its place.
+Where several licences fit the same place, the closest counts.
+Everything runs as Spark SQL expressions; only the templates' anchors are
+broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Customary short notices by their SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); "
-                   "you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-]
+from shelfwise.llm.license_texts import TEMPLATES
+
 LEAST_DICE = 0.8
+SAME_PLACE = 8
 
 
 def normal_words(text: Column) -> Column:
@@ -44,38 +37,58 @@ def word_pairs(words: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def anchors(templates: DataFrame, least: float) -> DataFrame:
+    """Each template's rarest word pairs, with where they stand in it: as many as
+    no passage with the ``least`` coefficient can lack. Rare are those that few
+    templates have, then the longest."""
+    known = (templates.select("license", normal_words(F.col("template")).alias("template_words")).filter(F.size("template_words") > 1)
+             .distinct().withColumn("wanted", word_pairs(F.col("template_words"))))
+    pair = F.concat_ws(" ", "word", F.get("template_words", F.col("place") + 1))
+    places = (known.select("*", F.posexplode("template_words").alias("place", "word")).filter(F.col("place") < F.size("template_words") - 1)
+              .withColumn("pair", pair))
+    shared = places.groupBy("pair").agg(F.count_distinct("template_words").alias("templates"))
+    spread = places.join(shared, "pair")
+    own = Window.partitionBy("license", "template_words").orderBy("templates", F.desc(F.length("pair")), "pair")
+    needed = F.size("wanted") - F.ceil(F.size("wanted") * (least / (2 - least)) - 1e-9) + 1
+    return (spread.withColumn("rank", F.dense_rank().over(own)).filter(F.col("rank") <= needed)
+            .select("license", "wanted", F.size("template_words").alias("length"), "place",
+                    F.xxhash64("word", F.get("template_words", F.col("place") + 1)).alias("key")))
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   least: float = LEAST_DICE) -> DataFrame:
     """One row per document and licence found in it: doc_id, license, dice (of
-    the closest passage), passage and places (how many passages match).
+    the closest passage), passage (its normalised words) and places (how many
+    passages match).
 
-    ``templates`` are (licence, text) pairs, NOTICES by default. NULL and empty
+    ``templates`` are (licence, text) pairs, TEMPLATES by default. NULL and empty
     texts match nothing, nor does a text of a single word. Repeated document
-    rows count their passages together.
+    rows count their passages once.
     """
     spark = docs.sparkSession
-    known = (spark.createDataFrame(templates or NOTICES, "license string, template string")
-             .select("license", word_pairs(normal_words(F.col("template"))).alias("wanted"))
-             .filter(F.size("wanted") > 0)
-             .withColumn("n_wanted", F.size("wanted"))
-             .withColumn("n_pairs", F.explode(F.sequence(
-                 F.ceil(F.col("n_wanted") * (least / (2 - least)) - 1e-9).cast("int"),
-                 F.floor(F.col("n_wanted") * ((2 - least) / least) + 1e-9).cast("int")))))
-    fewest, most = known.agg(F.min("n_pairs"), F.max("n_pairs")).first()
-    passages = docs.select("doc_id", F.explode(F.array_distinct(F.concat(
-        F.split("text", "\n"), F.array("text")))).alias("passage"))
-    # n + 1 words hold at most n distinct pairs, n + 1 distinct words at least n.
-    fitting = (passages.transform(once, "words", normal_words(F.col("passage")))
-               .filter((F.size("words") > F.lit(fewest)) & (F.size(F.array_distinct("words")) <= F.lit(most) + 1))
-               .transform(once, "pairs", word_pairs(F.col("words")))
-               .withColumn("n_pairs", F.size("pairs")))
-    dice = 2 * F.size(F.array_intersect("pairs", "wanted")) / (F.col("n_pairs") + F.col("n_wanted"))
-    return (fitting.join(F.broadcast(known), "n_pairs")
-            .transform(once, "dice", dice)
-            .filter(F.col("dice") >= least)
-            .groupBy("doc_id", "license")
-            .agg(F.max(F.struct("dice", "passage")).alias("best"), F.countDistinct("passage").alias("places"))
-            .select("doc_id", "license", "best.dice", "best.passage", "places"))
+    known = anchors(spark.createDataFrame(templates or TEMPLATES, "license string, template string"), least)
+    known = known.withColumnRenamed("place", "ahead")
+    words = docs.select("doc_id", normal_words(F.col("text")).alias("words"))
+    following = F.get("words", F.col("place") + 1)
+    places = (words.select("*", F.posexplode("words").alias("place", "word"))
+              .withColumn("key", F.xxhash64("word", following)))
+    begin = F.greatest(F.col("place") - F.col("ahead"), F.lit(0))
+    found = (places.join(F.broadcast(known), "key").withColumn("begin", begin)
+             .filter(F.least(F.size("words") - F.col("begin"), F.col("length")) - 1 >= F.size("wanted") * (least / (2 - least)) - 1e-9)
+             .select("doc_id", "license", "wanted", "begin", F.slice("words", F.col("begin") + 1, F.col("length")).alias("passage"))
+             .transform(once, "pairs", word_pairs(F.col("passage")))
+             .withColumn("dice", 2 * F.size(F.array_intersect("pairs", "wanted")) / (F.size("pairs") + F.size("wanted")))
+             .filter(F.col("dice") >= least)
+             .groupBy("doc_id", "license", "begin").agg(F.max(F.struct("dice", "passage")).alias("best")))
+    # Passages of one licence that overlap by half are one place, at its closest.
+    before = Window.partitionBy("doc_id", "license").orderBy("begin")
+    apart = F.coalesce(2 * (F.col("begin") - F.lag("begin").over(before)) >= F.size("best.passage"), F.lit(True))
+    spots = (found.withColumn("spot", F.sum(apart.cast("int")).over(before))
+             .groupBy("doc_id", "license", "spot").agg(F.max(F.struct("best.dice", "best.passage", "begin")).alias("best")))
+    nearby = Window.partitionBy("doc_id").orderBy("best.begin").rangeBetween(-SAME_PLACE, SAME_PLACE)
+    return (spots.withColumn("closest", F.max("best.dice").over(nearby)).filter(F.col("best.dice") >= F.col("closest"))
+            .groupBy("doc_id", "license").agg(F.max("best").alias("best"), F.count("*").alias("places"))
+            .select("doc_id", "license", "best.dice", F.array_join("best.passage", " ").alias("passage"), "places"))
 
 
 def once(rows: DataFrame, name: str, value: Column) -> DataFrame:
