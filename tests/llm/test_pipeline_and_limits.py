@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import language, language_model, packing
+from shelfwise.llm import language, language_model, packing, quality
 from shelfwise.llm.words import slices
 
 # All texts below are made up for the tests.
@@ -103,3 +103,24 @@ def test_scores_do_not_depend_on_the_number_of_cores(spark, tmp_path):
         finally:
             spark.conf.set(setting, old)
     assert results[0] == results[1]
+
+
+def test_all_rules_together_keep_the_limit_of_false_rejections():
+    """Five rules that reject good texts independently, over many draws of labelled
+    texts: the true share that all certified ones reject is rarely over the limit."""
+    rng, rules, limit, error = np.random.default_rng(3), len(quality.RULES), 0.05, 0.1
+    failed = used = 0
+    for _ in range(200):
+        # Shares of good texts fall off from 0; those of bad ones are spread evenly.
+        chances = [np.exp(-np.arange(quality.STEPS + 1) / tail) for tail in rng.uniform(1, 10, rules)]
+        chances = [chance / chance.sum() for chance in chances]
+        found = [(*quality.best_cutoff(rng.multinomial(400, chance).tolist(), [10] * (quality.STEPS + 1), limit / rules), k)
+                 for k, chance in enumerate(chances)]
+        found = sorted((x for x in found if x[1] is not None), reverse=True)
+        rates = [chances[k][cutoff + 1:].sum() for _, cutoff, k in found]
+        caught = rng.random((400, len(rates))) < rates
+        first = np.where(caught.any(axis=1), caught.argmax(axis=1), len(rates))
+        certified = quality.certified_rules(np.bincount(first, minlength=len(rates) + 1)[:-1].tolist(), 400, limit, error)
+        failed += 1 - np.prod(1 - np.array(rates[:certified])) > limit
+        used += certified
+    assert failed <= error * 200 and used > 200
