@@ -45,11 +45,12 @@ def refresh_catalog(spark: SparkSession, root: str, raw: RawFeeds, raw_resends:
     to the stored totals or taken away. Applying the same resends again finds no
     such product and writes nothing.
     """
-    current = C.current_catalog_rows(raw.products, raw_resends)
+    current = C.current_catalog_rows(raw.products, raw_resends).checkpoint(eager=True)
     if last_run(spark, root) == 0:
         INC.refresh_summary(spark, root, raw.transactions, raw.inventory, raw.stores, raw.products)
     INC.refresh_summary(spark, root, raw.transactions, raw.inventory, raw.stores, current)
-    first, cleaned = (silver_products(type_products(rows)).drop(*LINEAGE_COLUMNS) for rows in (raw.products, current))
+    first, cleaned = (silver_products(type_products(rows)).drop(*LINEAGE_COLUMNS).checkpoint(eager=True)
+                      for rows in (raw.products, current))
     ensure_namespace(spark, CURRENT_PRODUCTS.split(".")[0])
     if not attach_stored(spark, CURRENT_PRODUCTS) or not INC.same_rows(spark.table(CURRENT_PRODUCTS), cleaned):
         replace_table(cleaned, CURRENT_PRODUCTS, keep_schema=False)

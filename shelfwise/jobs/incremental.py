@@ -112,8 +112,8 @@ def apply_rows(spark: SparkSession, root: str, run: int, previous: int, new_tx:
     the latter are looked up only if there are such products. Redoing a run
     number gives the same state.
     """
-    catalog = S.silver_products(B.type_products(raw_products, at)).select("product_id").distinct()
-    stores = S.silver_stores(B.type_stores(raw_stores, at)).select(*STORE_COLUMNS)
+    catalog = known_products(raw_products)
+    stores = S.silver_stores(B.type_stores(raw_stores)).select(*STORE_COLUMNS)
     written, touched = [], {}
 
     before, lines, touched[LINES] = merge_lines(spark, root, previous, B.type_transactions(new_tx, at), block_size)
@@ -144,6 +144,12 @@ def apply_rows(spark: SparkSession, root: str, run: int, previous: int, new_tx:
     list_blocks(spark, root, run, previous, written, touched)
 
 
+def known_products(raw_products: DataFrame) -> DataFrame:
+    """The product ids of the cleaned catalog. They are checkpointed, as every join
+    of a run reads them: a lost executor does not clean the catalog again."""
+    return S.silver_products(B.type_products(raw_products)).select("product_id").distinct().checkpoint(eager=True)
+
+
 def catalog_differences(spark: SparkSession, root: str, run: int, changed: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
     """What the stored sales and stock of ``changed`` products (product_id, sign)
     add to each store-day or take away from it."""
@@ -224,7 +230,7 @@ def refresh_summary(spark: SparkSession, root: str, landed_transactions: DataFra
 def dimensions_changed(spark: SparkSession, root: str, run: int, raw_stores: DataFrame, raw_products: DataFrame) -> bool:
     """Whether other products are known or store attributes differ since ``run``."""
     catalog, stores = read_blocks(spark, root, run, CATALOG), read_blocks(spark, root, run, STORES)
-    products = S.silver_products(B.type_products(raw_products)).select("product_id").distinct()
+    products = known_products(raw_products)
     listed = S.silver_stores(B.type_stores(raw_stores)).select(*STORE_COLUMNS)
     return (not I.changed_products(products.limit(0) if catalog is None else catalog, products).isEmpty()
             or not same_rows(listed.limit(0) if stores is None else stores, listed))
