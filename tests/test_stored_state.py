@@ -29,7 +29,7 @@ def blocks(spark, root, run, table):
     return {r.block: r.part for r in listed_blocks(spark, root, run).collect() if r.table_name == table}
 
 
-def late_line(spark, small, days_before_end=80):
+def late_line(spark, small):
     """A line of an early day that lands last, in a file of its own."""
     lines = read_feeds(spark, small).transactions
     early = lines.agg(F.min("transaction_id")).first()[0]
