@@ -36,6 +36,12 @@ def sales_priced_as_of_day(spark: SparkSession, folder: str) -> DataFrame:
     return C.sales_priced_as_of_day(layers.silver(spark, folder).transactions, C.product_history(versions))
 
 
+def sales_response_to_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold per day in each period of unchanged catalog price."""
+    versions = C.catalog_versions(read_feed(spark, folder, PRODUCTS), read_feed(spark, folder, RESENDS))
+    return C.sales_response_to_price(layers.silver(spark, folder).transactions, C.product_history(versions))
+
+
 def refresh_catalog(spark: SparkSession, root: str, raw: RawFeeds, raw_resends: DataFrame) -> DataFrame:
     """Bring the stored catalog and the store-day summary kept under ``root`` up to
     date with products that were sent again; returns every store-day whose totals

@@ -115,6 +115,12 @@ def stockout_lost_sales(spark: SparkSession, folder: str) -> DataFrame:
     return K.stockout_lost_sales(layers.silver(spark, folder).transactions, layers.bronze(spark, folder).inventory)
 
 
+def stock_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock that vanished or appeared between counts without explanation."""
+    silver = layers.silver(spark, folder)
+    return K.stock_shrinkage(silver.transactions, silver.inventory)
+
+
 def store_opening_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store-day by the store's opening year and type."""
     return R.store_opening_cohorts(layers.sales_mart(spark, folder), layers.bronze(spark, folder).stores)

@@ -7,7 +7,7 @@ unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.money import MONEY
@@ -55,6 +55,12 @@ def current_catalog_rows(raw_products: DataFrame, raw_resends: DataFrame) -> Dat
     return untouched.select(*columns).unionByName(resent.select(*columns))
 
 
+def effective_day() -> Column:
+    """The first day on which a price of the history holds: the day after it was
+    sent, or the first of all days for the first catalog."""
+    return F.coalesce(F.date_add(utc_date("valid_from"), 1), F.lit("0001-01-01").cast("date"))
+
+
 def sales_priced_as_of_day(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Each sale line beside the catalog price in force on its day.
 
@@ -64,9 +70,8 @@ def sales_priced_as_of_day(transactions: DataFrame, history: DataFrame) -> DataF
     A product's few periods travel with it as one sorted list, so each line meets
     one row of the catalog.
     """
-    effective = F.coalesce(F.date_add(utc_date("valid_from"), 1), F.lit("0001-01-01").cast("date"))
     periods = history.groupBy("product_id").agg(F.array_sort(F.collect_list(
-        F.struct(effective.alias("effective"), "valid_from", "price"))).alias("periods"))
+        F.struct(effective_day().alias("effective"), "valid_from", "price"))).alias("periods"))
     begun = F.size(F.filter("periods", lambda p: p.effective <= F.col("transaction_date")))
     lines = transactions.join(periods, "product_id").withColumn("begun", begun)
     now = F.get("periods", F.col("begun") - 1)
@@ -79,3 +84,46 @@ def sales_priced_as_of_day(transactions: DataFrame, history: DataFrame) -> DataF
         "transaction_id", "store_id", "product_id", "transaction_date", "quantity", "unit_price", "catalog_price",
         now.valid_from.alias("version_from"), status.alias("price_status"),
         (F.col("quantity") * (F.col("catalog_price") - charged)).try_cast(MONEY).alias("revenue_gap"))
+
+
+def price_runs(history: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """product_id, start_date and price of every longest run of days, from the first
+    to the last, on which a product kept its price. NULL is a price of its own, and
+    of several versions that take effect on one day the latest counts."""
+    begins = (history.withColumn("start_date", F.greatest(effective_day(), first_day))
+              .filter(F.col("start_date") <= last_day).groupBy("product_id", "start_date")
+              .agg(F.max(F.struct("valid_from", "price")).alias("latest"))
+              .select("product_id", "start_date", "latest.price"))
+    price, by_day = F.struct("price"), Window.partitionBy("product_id").orderBy("start_date")
+    return begins.withColumn("same", price.eqNullSafe(F.lag(price).over(by_day))).filter("not same").drop("same")
+
+
+def sales_response_to_price(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Units sold per day in each period of unchanged catalog price, with the change
+    of price and of sales against the product's period before.
+
+    Sales are first summed by product and day. These days and the begins of the
+    periods are then read in one order per product, so no line meets a period that
+    it does not belong to, and a product that makes up much of all sales is only as
+    many rows as there are days. Without dated lines there are no periods.
+    """
+    daily = (transactions.filter(F.col("transaction_date").isNotNull())
+             .groupBy("product_id", F.col("transaction_date").alias("day")).agg(F.sum("quantity").alias("units")))
+    first_day, last_day = (daily.agg(edge("day")).scalar() for edge in (F.min, F.max))
+    runs = price_runs(history, first_day, last_day).withColumn("day", F.col("start_date"))
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    sold = (runs.unionByName(daily, allowMissingColumns=True)
+            .withColumn("start_date", F.last("start_date", ignorenulls=True).over(so_far))
+            .filter(F.col("start_date").isNotNull()).groupBy("product_id", "start_date")
+            .agg(F.max("price").alias("price"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+    by_day = Window.partitionBy("product_id").orderBy("start_date")
+    following = F.lead("start_date").over(by_day)
+    periods = (sold.withColumn("end_date", F.coalesce(F.date_sub(following, 1), last_day))
+               .withColumn("days", F.date_diff("end_date", "start_date") + 1)
+               .withColumn("units_per_day", F.col("units") / F.col("days")))
+    price, rate = F.col("price").cast("double"), F.col("units_per_day")
+    price_before, rate_before = F.lag(price).over(by_day), F.lag(rate).over(by_day)
+    return periods.select(
+        "product_id", "start_date", "end_date", "days", "price", "units", "units_per_day",
+        F.when((price > 0) & (price_before > 0), price / price_before - 1).alias("price_change"),
+        F.when(rate_before > 0, rate / rate_before - 1).alias("units_change"))

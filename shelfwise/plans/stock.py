@@ -227,3 +227,32 @@ def stockout_lost_sales(transactions: DataFrame, inventory: DataFrame) -> DataFr
     missed = F.greatest(F.col("out_days") * F.col("units_in") - F.col("units_out") * F.col("in_days"), F.lit(0))
     return pairs.withColumn("lost_units", ratio_half_away(
         missed.cast("decimal(20,0)"), F.col("in_days").cast("decimal(18,0)")))
+
+
+def stock_shrinkage(transactions: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Stock that vanished or appeared without explanation, per store and product.
+
+    Each count is held against the one before it less the units sold since, unless
+    goods may have arrived in between. Counts with a negative or missing quantity, no
+    date or an impossible restock date are left out; of several on a day the smallest
+    quantity and the latest restock date hold. Sales and counts are stacked by day,
+    so running sums give the units sold between two counts without a range join.
+    """
+    usable = (~F.coalesce("is_backorder_anomaly", F.lit(False)) & F.col("snapshot_date").isNotNull()
+              & (F.col("stock_qty") >= 0))
+    counts = inventory.filter(usable).select(*PAIR, F.col("snapshot_date").alias("day"), "stock_qty", "last_restock_date")
+    sales = (transactions.filter(F.col("transaction_date").isNotNull())
+             .select(*PAIR, F.col("transaction_date").alias("day"), F.col("quantity").alias("units")))
+    by_day = Window.partitionBy(*PAIR).orderBy("day")
+    days = (counts.unionByName(sales, allowMissingColumns=True).groupBy(*PAIR, "day")
+            .agg(F.min("stock_qty").alias("counted"), F.max("last_restock_date").alias("restocked"),
+                 F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+            .withColumn("sold_so_far", F.sum("units").over(by_day)).filter(F.col("counted").isNotNull()))
+    compared = (days.withColumns({
+        "day_before": F.lag("day").over(by_day), "sold": F.col("sold_so_far") - F.lag("sold_so_far").over(by_day),
+        "counted_before": F.lag("counted").over(by_day)}).filter(F.col("restocked") <= F.col("day_before")))
+    missing = F.col("counted_before") - F.col("sold") - F.col("counted")
+    return compared.groupBy(*PAIR).agg(
+        F.count("*").alias("comparisons"), F.sum("sold").alias("units_sold"),
+        F.sum(F.greatest(missing, F.lit(0))).alias("missing_units"),
+        F.sum(F.greatest(-missing, F.lit(0))).alias("surplus_units"))
