@@ -11,10 +11,12 @@ from shelfwise.jobs import layers
 from shelfwise.plans import catalog as C
 from shelfwise.plans import incremental as I
 from shelfwise.plans.bronze import LINEAGE_COLUMNS, type_products
+from shelfwise.plans.matching import match_products
 from shelfwise.plans.silver import silver_products
 from shelfwise.session import state_folder
 from shelfwise.sources.blocks import BLOCK, block_names, read_blocks
-from shelfwise.sources.feeds import PRODUCTS, RESENDS, RawFeeds, read_feed, read_feeds
+from shelfwise.sources.csv import split_records, type_csv
+from shelfwise.sources.feeds import CSV_RECORDS, PRODUCTS, RESENDS, RawFeeds, read_feed, read_feeds
 from shelfwise.sources.runlog import last_run
 from shelfwise.sources.tables import attach_stored, ensure_namespace, replace_table
 
@@ -42,6 +44,14 @@ def sales_response_to_price(spark: SparkSession, folder: str) -> DataFrame:
     return C.sales_response_to_price(layers.silver(spark, folder).transactions, C.product_history(versions))
 
 
+def cross_chain_product_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The own product most like each product of the sister chain, whose catalog
+    comes as CSV landing files."""
+    own = silver_products(type_products(read_feed(spark, folder, PRODUCTS)))
+    lines = read_feed(spark, folder, CSV_RECORDS).filter("feed = 'products' and line_no > 1")
+    return match_products(silver_products(type_csv(split_records(lines, "products"), "products")), own)
+
+
 def refresh_catalog(spark: SparkSession, root: str, raw: RawFeeds, raw_resends: DataFrame) -> DataFrame:
     """Bring the stored catalog and the store-day summary kept under ``root`` up to
     date with products that were sent again; returns every store-day whose totals

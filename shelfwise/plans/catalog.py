@@ -102,13 +102,15 @@ def sales_response_to_price(transactions: DataFrame, history: DataFrame) -> Data
     """Units sold per day in each period of unchanged catalog price, with the change
     of price and of sales against the product's period before.
 
-    Sales are first summed by product and day. These days and the begins of the
+    Sales are first summed by product and day and checkpointed, so that finding the
+    first and last day does not read the lines again. These days and the begins of the
     periods are then read in one order per product, so no line meets a period that
     it does not belong to, and a product that makes up much of all sales is only as
     many rows as there are days. Without dated lines there are no periods.
     """
     daily = (transactions.filter(F.col("transaction_date").isNotNull())
-             .groupBy("product_id", F.col("transaction_date").alias("day")).agg(F.sum("quantity").alias("units")))
+             .groupBy("product_id", F.col("transaction_date").alias("day")).agg(F.sum("quantity").alias("units"))
+             .checkpoint())
     first_day, last_day = (daily.agg(edge("day")).scalar() for edge in (F.min, F.max))
     runs = price_runs(history, first_day, last_day).withColumn("day", F.col("start_date"))
     so_far = Window.partitionBy("product_id").orderBy("day")
