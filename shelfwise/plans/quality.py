@@ -32,14 +32,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def gold_assertions(summary: DataFrame, sales_mart: DataFrame, inventory_mart: DataFrame,
-                    stores: DataFrame) -> DataFrame:
-    """The ten published assertions, one row each with its failure count.
-
-    NULL store ids pass relationship checks and count in the not-null ones;
-    the unique check counts repeated (store_id, summary_date) combinations.
-    """
-    checks = [
+def summary_assertions(summary: DataFrame, stores: DataFrame) -> list[DataFrame]:
+    """The four assertions on a store-day summary, each a frame of one row."""
+    return [
         assertion(count_unique_failures(summary, ["store_id", "summary_date"]),
                   "store_daily_summary", "unique_store_id_summary_date"),
         assertion(count_not_null_failures(summary, "store_id"), "store_daily_summary", "not_null_store_id"),
@@ -48,6 +43,16 @@ def gold_assertions(summary: DataFrame, sales_mart: DataFrame, inventory_mart: D
         assertion(count_not_null_failures(summary, "summary_date"),
                   "store_daily_summary", "not_null_summary_date"),
     ]
+
+
+def gold_assertions(summary: DataFrame, sales_mart: DataFrame, inventory_mart: DataFrame,
+                    stores: DataFrame) -> DataFrame:
+    """The ten published assertions, one row each with its failure count.
+
+    NULL store ids pass relationship checks and count in the not-null ones;
+    the unique check counts repeated (store_id, summary_date) combinations.
+    """
+    checks = summary_assertions(summary, stores)
     for model, mart in (("sales_performance_mart", sales_mart), ("inventory_status_mart", inventory_mart)):
         checks += [
             assertion(count_not_null_failures(mart, "store_id"), model, "not_null_store_id"),

@@ -81,12 +81,13 @@ def rejected_values(records: DataFrame) -> DataFrame:
             .select("record_id", "field_no", "source_file", "line_no", "column_name", "raw_text", "problem"))
 
 
-def split_records(records: DataFrame, feed: str) -> DataFrame:
+def split_records(records: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The fields of each line (record, source_file) as text; empty and missing
-    ones are NULL, surplus ones are left out."""
+    ones are NULL, surplus ones are left out. ``keep`` names further columns of the
+    lines to carry along."""
     schema = ", ".join(f"{name} string" for name in FEEDS[feed])
-    fields = records.select("source_file", F.from_csv("record", schema, OPTIONS).alias("f"))
-    return fields.select(*[F.nullif(F.col("f")[name], F.lit("")).alias(name) for name in FEEDS[feed]], "source_file")
+    fields = records.select("source_file", *keep, F.from_csv("record", schema, OPTIONS).alias("f"))
+    return fields.select(*[F.nullif(F.col("f")[name], F.lit("")).alias(name) for name in FEEDS[feed]], "source_file", *keep)
 
 
 def typed_field(name: str, kind: str) -> Column:
@@ -101,13 +102,14 @@ def typed_text(text: Column, kind: str) -> Column:
     return F.when(text.rlike(FORMS[kind]), F.regexp_extract(text, FORMS[kind], 1)).try_cast(kind)
 
 
-def type_csv(fields: DataFrame, feed: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Text fields as the feed's typed columns with lineage. Products keep the
-    price as written in ``price_text``."""
+def type_csv(fields: DataFrame, feed: str, ingested_at: datetime | None = None,
+             keep: tuple[str, ...] = ()) -> DataFrame:
+    """Text fields as the feed's typed columns with lineage and the columns named in
+    ``keep``. Products keep the price as written in ``price_text``."""
     columns = [typed_field(name, kind) for name, kind in FEEDS[feed].items()]
     if feed == "products":
         columns.append(F.col("price").alias("price_text"))
-    return fields.select(*columns, load_time(ingested_at).alias(INGESTED_AT), F.col("source_file").alias(SOURCE_FILE))
+    return fields.select(*columns, load_time(ingested_at).alias(INGESTED_AT), F.col("source_file").alias(SOURCE_FILE), *keep)
 
 
 def csv_columns() -> list[str]:
