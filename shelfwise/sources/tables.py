@@ -4,15 +4,25 @@ Tables are written with ``saveAsTable`` into the warehouse the cluster
 configures (``spark.sql.warehouse.dir``), as Parquet unless told otherwise.
 A Parquet overwrite would silently replace a table's schema, so
 ``replace_table`` compares schemas first and refuses a different one.
+
+Every load is a new folder at the table's location, and the table then points to
+it. Who reads the table meanwhile keeps the files of the load before. Former loads
+are never removed here.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+LOAD = "load-"
+
+
 class SchemaMismatchError(RuntimeError):
     """A load's schema differs from the stored table's; nothing was written."""
 
@@ -57,13 +67,25 @@ def attach_stored(spark: SparkSession, name: str, fmt: str = "parquet") -> bool:
         return True
     path = table_location(spark, name)
     try:
-        spark.read.format(fmt).load(path).schema
+        files = spark.read.format(fmt).option("recursiveFileLookup", "true").load(path).inputFiles()
     except AnalysisException:
         return False
-    spark.catalog.createTable(name, path=path, source=fmt)
+    loads = [part for file in files for part in file.split("/") if part.startswith(LOAD)]
+    spark.catalog.createTable(name, path=f"{path}/{max(loads)}" if loads else path, source=fmt)
     return True
 
 
+def point_to(spark: SparkSession, name: str, path: str, fmt: str) -> None:
+    """Let table ``name`` show the files under ``path``."""
+    if table_exists(spark, name) and _shape(spark.table(name).schema) == _shape(spark.read.format(fmt).load(path).schema):
+        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{path}'")
+    else:
+        # The tables are external: dropping one leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+        spark.catalog.createTable(name, path=path, source=fmt)
+    spark.catalog.refreshTable(name)
+
+
 def check_same_schema(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Raise ``SchemaMismatchError`` if ``name`` exists with other columns or types."""
     if table_exists(spark, name):
@@ -81,8 +103,8 @@ def replace_table(df: DataFrame, name: str, *, keep_schema: bool = True,
 
     ``keep_schema=True`` refuses a load whose schema differs from the stored
     table's (bronze); ``False`` lets the write replace the schema (silver).
-    The namespace of ``name`` is created if missing. The table's files live
-    at a fixed location, so a rerun in a new session replaces them.
+    The namespace of ``name`` is created if missing. The loads lie at a fixed
+    location, so a rerun in a new session finds the last one.
     """
     spark = df.sparkSession
     if "." in name:
@@ -90,10 +112,11 @@ def replace_table(df: DataFrame, name: str, *, keep_schema: bool = True,
     attach_stored(spark, name, fmt)
     if keep_schema:
         check_same_schema(spark, df, name)
-    writer = df.write.mode("overwrite").format(fmt).option("path", table_location(spark, name))
+    path = f"{table_location(spark, name)}/{LOAD}{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).partitionBy(*partition_by or []).save(path)
+    point_to(spark, name, path, fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+        spark.catalog.recoverPartitions(name)
 
 
 def stored_rows(spark: SparkSession, name: str) -> int:

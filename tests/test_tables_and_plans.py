@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.jobs import layers, reports
-from shelfwise.sources.tables import SchemaMismatchError, replace_table
+from shelfwise.operators.dedup import keep_first_per_key
+from shelfwise.plans.estimates import approx_daily_transactions
+from shelfwise.sources.tables import SchemaMismatchError, attach_stored, replace_table
 
 
 def test_bronze_write_refuses_other_schema_and_keeps_rows(spark):
@@ -72,3 +74,14 @@ def test_cleaning_invariants(spark, small):
     assert known.count() + orphan.count() == tx.count()
     mart = layers.sales_mart(spark, small)
     assert mart.agg(F.sum("total_revenue")).first()[0] == known.agg(F.sum("total_amount")).first()[0]
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_loaded_again(spark):
+    replace_table(spark.range(5), "checks.shared", keep_schema=True)
+    before = spark.table("checks.shared")
+    assert before.count() == 5
+    replace_table(spark.range(7), "checks.shared", keep_schema=True)
+    assert before.selectExpr("sum(id)").first()[0] == 10
+    assert spark.table("checks.shared").count() == 7
+    spark.sql("DROP TABLE checks.shared")
+    assert attach_stored(spark, "checks.shared") and spark.table("checks.shared").count() == 7
