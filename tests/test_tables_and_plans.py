@@ -85,3 +85,11 @@ def test_a_reader_keeps_its_rows_while_the_table_is_loaded_again(spark):
     assert spark.table("checks.shared").count() == 7
     spark.sql("DROP TABLE checks.shared")
     assert attach_stored(spark, "checks.shared") and spark.table("checks.shared").count() == 7
+
+
+def test_copies_are_sorted_after_the_shuffle_only(spark, tmp_path):
+    spark.range(10).selectExpr("id % 4 AS k", "id AS v").write.parquet(str(tmp_path / "rows"))
+    kept = keep_first_per_key(spark.read.parquet(str(tmp_path / "rows")), ["k"], [F.col("v").desc()])
+    assert sorted(map(tuple, kept.collect())) == [(0, 8), (1, 9), (2, 6), (3, 7)]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" not in plan
