@@ -93,3 +93,10 @@ def test_copies_are_sorted_after_the_shuffle_only(spark, tmp_path):
     assert sorted(map(tuple, kept.collect())) == [(0, 8), (1, 9), (2, 6), (3, 7)]
     plan = kept._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" not in plan
+
+
+def test_sketches_of_small_store_days_are_small(spark):
+    lines = spark.range(1000).selectExpr("id AS transaction_id", "id % 10 AS store_id", "1L AS product_id", "DATE'2025-09-01' AS transaction_date")
+    found = approx_daily_transactions(lines, spark.sql("SELECT 1L AS product_id"))
+    assert all(abs(row.approx_transactions - 100) <= 5 for row in found.collect())
+    assert "approx_count_distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
