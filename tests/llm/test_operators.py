@@ -220,6 +220,20 @@ def test_toxic_words_are_found_in_unseen_texts(spark):
     assert all(0 <= r.toxicity <= 1 for r in found.values())
 
 
+def test_toxicity_is_learnt_from_long_texts_too_and_in_several_blocks(spark):
+    rng = random.Random(6)  # a made-up word stands in for insults
+    rows = []
+    for k in range(800):
+        own = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(30)]
+        if k % 4 == 0:
+            own[rng.randrange(30)] = "zonkpat"
+        rows.append((k, " ".join(own) + "." * 20_000, "xx", int(k % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train_toxicity_model(docs.filter("doc_id < 600"), docs.select("doc_id", "toxic"), block_bytes=7_000_000)
+    found = by_id(toxicity.score_toxicity(docs, model))
+    assert sum((found[k].toxicity >= toxicity.CUT) == bool(mark) for k, _, _, mark in rows[600:]) >= 190
+
+
 def test_fingerprints_estimate_generalised_jaccard(docs, texts, no_docs):
     found = by_id(fingerprints.compare_edits(docs))
     order = sorted(((k * 3, t or "") for k, t in enumerate(texts)), reverse=True)
