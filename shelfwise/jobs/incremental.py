@@ -58,8 +58,8 @@ def merge_lines(spark: SparkSession, root: str, previous: int, new: DataFrame,
     """
     touched = block_names(new.select(I.id_block(block_size).alias(BLOCK)))
     before = read_blocks(spark, root, previous, LINES, touched)
-    merged = I.merge_transactions(before, new).withColumn(BLOCK, I.id_block(block_size))
-    return before, write_blocks(merged, root, LINES), touched
+    merged = I.merge_transactions(before, new, block_size)
+    return before, write_blocks(merged, root, LINES, gather=False), touched
 
 
 def stored_transactions(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfwise.operators.cleaning import impute_ratio
 from shelfwise.plans import silver as S
 from shelfwise.plans.bronze import LINEAGE_COLUMNS, TRANSACTION_COLUMNS
 from shelfwise.plans.summary import SALES_MEASURES, STOCK_MEASURES
+from shelfwise.sources.blocks import BLOCK
 
 KEY = ["store_id", "summary_date"]
 RAW_QUANTITY = "_landed_quantity"
@@ -44,13 +45,15 @@ def as_landed(stored: DataFrame) -> DataFrame:
     return stored.withColumn("quantity", F.col(RAW_QUANTITY)).select(*TRANSACTION_COLUMNS, *LINEAGE_COLUMNS)
 
 
-def merge_transactions(stored: DataFrame | None, new_bronze: DataFrame) -> DataFrame:
+def merge_transactions(stored: DataFrame | None, new_bronze: DataFrame, block_size: int) -> DataFrame:
     """The stored lines of some id blocks together with new copies: one cleaned
-    line per transaction."""
+    line per transaction, with its block. Lines are dealt by block once, to choose
+    among copies and to be written."""
     copies = new_bronze.select(*TRANSACTION_COLUMNS, *LINEAGE_COLUMNS)
     if stored is not None:
         copies = as_landed(stored).unionByName(copies)
-    kept = S.dedup_transactions(copies).withColumn(RAW_QUANTITY, F.col("quantity"))
+    dealt = copies.withColumn(BLOCK, id_block(block_size)).repartition(BLOCK)
+    kept = S.dedup_transactions(dealt, within=(BLOCK,)).withColumn(RAW_QUANTITY, F.col("quantity"))
     return kept.transform(impute_ratio, "quantity", "total_amount", "unit_price")
 
 

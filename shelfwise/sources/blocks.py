@@ -52,11 +52,14 @@ def read_blocks(spark: SparkSession, root: str, run: int, table: str, names: lis
     return spark.read.parquet(*paths) if paths else None
 
 
-def write_blocks(rows: DataFrame, root: str, table: str) -> DataFrame:
-    """Write rows with a ``block`` column as a new part; returns its list of blocks."""
+def write_blocks(rows: DataFrame, root: str, table: str, gather: bool = True) -> DataFrame:
+    """Write rows with a ``block`` column as a new part; returns its list of blocks.
+
+    The rows of a block are brought together first. Without ``gather`` they are written
+    from where they lie: for rows dealt by block already, or a single large block."""
     part = uuid.uuid4().hex
     path = f"{root}/{table}/part={part}"
-    rows.repartition(BLOCK).write.partitionBy(BLOCK).parquet(path)
+    (rows.repartition(BLOCK) if gather else rows).write.partitionBy(BLOCK).parquet(path)
     spark = rows.sparkSession
     try:
         written = spark.read.parquet(path)
