@@ -124,7 +124,7 @@ def apply_rows(spark: SparkSession, root: str, run: int, previous: int, new_tx:
         sales.append(I.signed_sales(known(before, catalog), -1))
 
     snapshots = S.silver_inventory(B.type_inventory(new_inv, at))
-    written.append(write_blocks(snapshots.withColumn(BLOCK, F.lit(f"run{run}")), root, SNAPSHOTS))
+    written.append(write_blocks(snapshots.withColumn(BLOCK, F.lit(f"run{run}")), root, SNAPSHOTS, gather=False))
     touched[SNAPSHOTS] = [f"run{run}"]
     stock = [I.signed_stock(known(snapshots, catalog))]
 

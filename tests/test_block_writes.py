@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+import glob
+
+import pytest
+
 from shelfwise.plans import bronze as B
 from shelfwise.plans import incremental as I
+from shelfwise.jobs import incremental as INC
 from shelfwise.sources.feeds import read_feeds
 
 
+@pytest.fixture
+def whole_shuffles(spark):
+    """Small partitions stay apart, as those of large tables do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
 def test_merged_lines_are_shuffled_once(spark, small):
     lines = B.type_transactions(read_feeds(spark, small).transactions)
     plan = I.merge_transactions(None, lines, 1000)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_snapshots_of_a_run_are_not_gathered_in_one_task(spark, small, tmp_path, whole_shuffles):
+    raw = read_feeds(spark, small)
+    INC.refresh_summary(spark, str(tmp_path), raw.transactions, raw.inventory.repartition(6), raw.stores, raw.products)
+    assert len(glob.glob(f"{tmp_path}/snapshots/part=*/block=run1/*.parquet")) > 1
