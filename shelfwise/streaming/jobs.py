@@ -89,7 +89,7 @@ def dedup_batch(batch: DataFrame, batch_id: int, output: str, block_size: int =
     typed = batch.select(*B.transaction_values())
     lines = typed.join(file_order(typed).select("source_file", "file_rank"), "source_file")
     first = _first_copies(lines).select(*LINE_COLUMNS).persist()
-    write_batch(new_lines(first, batch_id, output, block_size), output, batch_id, BLOCK)
+    write_batch(new_lines(first, batch_id, output, block_size).repartition(BLOCK), output, batch_id, BLOCK)
     first.unpersist()
 
 

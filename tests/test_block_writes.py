@@ -10,6 +10,7 @@ from shelfwise.plans import bronze as B
 from shelfwise.plans import incremental as I
 from shelfwise.jobs import incremental as INC
 from shelfwise.sources.feeds import read_feeds
+from shelfwise.streaming.jobs import dedup_batch
 
 
 @pytest.fixture
@@ -32,3 +33,10 @@ def test_snapshots_of_a_run_are_not_gathered_in_one_task(spark, small, tmp_path,
     raw = read_feeds(spark, small)
     INC.refresh_summary(spark, str(tmp_path), raw.transactions, raw.inventory.repartition(6), raw.stores, raw.products)
     assert len(glob.glob(f"{tmp_path}/snapshots/part=*/block=run1/*.parquet")) > 1
+
+
+def test_stream_writes_one_file_for_each_block(spark, small, tmp_path, whole_shuffles):
+    dedup_batch(read_feeds(spark, small).transactions, 0, str(tmp_path), block_size=2000)
+    blocks = glob.glob(f"{tmp_path}/batch=0/block=*")
+    assert len(blocks) > 1
+    assert len(glob.glob(f"{tmp_path}/batch=0/block=*/*.parquet")) == len(blocks)
