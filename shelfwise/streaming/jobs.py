@@ -137,7 +137,7 @@ def daily_sales_batch(batch: DataFrame, batch_id: int, state: str, products: Dat
     fresh = new_lines(kept, batch_id, f"{state}/lines", block_size)
     filled = impute_ratio(fresh, "quantity", "total_amount", "unit_price")
     counted = matched_flag(filled, products, "product_id", "counted")
-    write_batch(counted, f"{state}/lines", batch_id, BLOCK)
+    write_batch(counted.repartition(BLOCK), f"{state}/lines", batch_id, BLOCK)
     write_batch(file_log, f"{state}/files", batch_id)
     kept.unpersist()
 
