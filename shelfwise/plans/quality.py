@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.money import MONEY, WIDE_MONEY
 from shelfwise.functions.rows import utc_date
+from shelfwise.operators.dedup import keep_first_per_key
 from shelfwise.operators.integrity import (
     assertion,
     count_not_null_failures,
@@ -310,13 +311,14 @@ def inventory_landing_audit(bronze_inventory: DataFrame) -> DataFrame:
         F.max("snapshot_date").alias("max_snapshot_date"),
         F.count(F.when(_late("snapshot_date"), 1)).alias("late_rows"),
     )
-    repeats = bronze_inventory.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).groupBy(
-        "source_file"
-    ).agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
-    return stats.join(repeats, "source_file", "left").select(
+    # Nearly every row is different: they are compared after the shuffle only, as a
+    # partial count would hold every row of an input split in memory.
+    different = keep_first_per_key(bronze_inventory.select(*cols), cols, [F.col("source_file")])
+    counts = different.groupBy("source_file").agg(F.count(F.lit(1)).alias("different_rows"))
+    return stats.join(counts, "source_file", "left").select(
         "source_file", "landed_at", "row_count", "store_count", "min_snapshot_date",
         "max_snapshot_date",
-        F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"), "late_rows",
+        F.coalesce(F.col("row_count") - F.col("different_rows"), F.lit(0)).alias("repeated_rows"), "late_rows",
     )
 
 
